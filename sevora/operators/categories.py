@@ -209,47 +209,54 @@ def category_encoding(df: DataFrame, vocabulary: DataFrame, handle_invalid: str
 # Reference queries in DuckDB SQL. ``_long_sql`` stacks the categorical columns.
 def _long_sql(table: str, extra: str = "") -> str:
     return " UNION ALL ".join(
-        f"SELECT '{c}' AS column, {c} AS value{extra} FROM {table}" for c in [f"cat{i}" for i in range(1, 117)]
+        f"SELECT '{c}' AS \"column\", {c} AS value{extra} FROM {table}" for c in [f"cat{i}" for i in range(1, 117)]
     )
 
 
 CATEGORY_UNION_SQL = f"""
-SELECT column, value, count(*) FILTER (WHERE src = 'train') AS n_train,
+SELECT "column", value, count(*) FILTER (WHERE src = 'train') AS n_train,
        count(*) FILTER (WHERE src = 'test') AS n_test, count(*) AS n
 FROM ({_long_sql('claims_train', ", 'train' AS src")} UNION ALL {_long_sql('claims_test', ", 'test' AS src")}) AS t
-GROUP BY column, value
+GROUP BY "column", value
 """
 
 CATEGORY_VOCABULARY_SQL = f"""
-SELECT column, value, n,
-       CAST(row_number() OVER (PARTITION BY column ORDER BY n DESC, value ASC) - 1 AS INTEGER) AS idx
-FROM (SELECT column, value, count(*) AS n
+SELECT "column", value, n,
+       CAST(row_number() OVER (PARTITION BY "column" ORDER BY n DESC, value ASC) - 1 AS INTEGER) AS idx
+FROM (SELECT "column", value, count(*) AS n
       FROM ({_long_sql('claims_train')} UNION ALL {_long_sql('claims_test')}) AS t
-      WHERE value IS NOT NULL GROUP BY column, value) AS c
+      WHERE value IS NOT NULL GROUP BY "column", value) AS c
 """
 
 UNSEEN_CATEGORIES_SQL = f"""
-SELECT column, value, count(*) AS n_test FROM ({_long_sql('claims_test')}) AS t
+SELECT "column", value, count(*) AS n_test FROM ({_long_sql('claims_test')}) AS t
 WHERE value IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM ({_long_sql('claims_train')}) AS r WHERE r.column = t.column AND r.value = t.value)
-GROUP BY column, value
+GROUP BY "column", value
 """
 
 CATEGORY_CARDINALITY_SQL = f"""
 WITH u AS ({CATEGORY_UNION_SQL})
-SELECT column,
+SELECT "column",
        count(*) FILTER (WHERE value IS NOT NULL AND n_train > 0) AS n_train,
        count(*) FILTER (WHERE value IS NOT NULL AND n_test > 0) AS n_test,
        count(*) FILTER (WHERE value IS NOT NULL) AS n_union,
        count(*) FILTER (WHERE value IS NOT NULL AND n_train = 0) AS n_test_only,
        coalesce(sum(n_train) FILTER (WHERE value IS NULL), 0)::BIGINT AS null_train,
        coalesce(sum(n_test) FILTER (WHERE value IS NULL), 0)::BIGINT AS null_test
-FROM u GROUP BY column
+FROM u GROUP BY "column"
 """
 
 CATEGORY_LOSS_PROFILE_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM claims_train WHERE loss IS NOT NULL),
-s AS (SELECT column, value, count(*) AS n, avg(loss) AS mean_loss, min(loss) AS min_loss, max(loss) AS max_loss
-      FROM ({_long_sql('d', ', loss')}) AS t GROUP BY column, value)
-SELECT column, value, n, mean_loss, min_loss, max_loss, n / sum(n) OVER (PARTITION BY column) AS share FROM s
+s AS (SELECT "column", value, count(*) AS n, avg(loss) AS mean_loss, min(loss) AS min_loss, max(loss) AS max_loss
+      FROM ({_long_sql('d', ', loss')}) AS t GROUP BY "column", value)
+SELECT "column", value, n, mean_loss, min_loss, max_loss, n / sum(n) OVER (PARTITION BY "column") AS share FROM s
+"""
+
+CATEGORY_VOCABULARY_TRAIN_SQL = f"""
+SELECT "column", value, n,
+       CAST(row_number() OVER (PARTITION BY "column" ORDER BY n DESC, value ASC) - 1 AS INTEGER) AS idx
+FROM (SELECT "column", value, count(*) AS n FROM ({_long_sql('claims_train')}) AS t
+      WHERE value IS NOT NULL GROUP BY "column", value) AS c
 """

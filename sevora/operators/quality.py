@@ -179,7 +179,7 @@ def loss_quantiles(train: DataFrame, probabilities=LOSS_PROBABILITIES, accuracy:
 # Reference queries in DuckDB SQL over the claim tables.
 def _num_summary_sql(table: str, source: str, cols: list[str]) -> str:
     parts = [
-        f"SELECT '{source}' AS source, '{c}' AS column, count({c}) AS n, count(*) - count({c}) AS n_null, "
+        f"SELECT '{source}' AS source, '{c}' AS \"column\", count({c}) AS n, count(*) - count({c}) AS n_null, "
         f"min({c})::DOUBLE AS min, max({c})::DOUBLE AS max, avg({c}) AS mean, "
         f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS stddev FROM (SELECT DISTINCT * FROM {table}) AS d"
         for c in cols
@@ -219,7 +219,7 @@ def _quarantine_sql(table: str, source: str, with_loss: bool) -> str:
     cats = [f"cat{i}" for i in range(1, 117)]
     nums = [f"cont{i}" for i in range(1, 15)] + (["loss"] if with_loss else [])
     parts = [
-        f"SELECT '{source}' AS source, id, '{c}' AS column, CASE WHEN {c} IS NULL THEN 'null_value' "
+        f"SELECT '{source}' AS source, id, '{c}' AS \"column\", CASE WHEN {c} IS NULL THEN 'null_value' "
         f"ELSE 'malformed_code' END AS problem, {c} AS value FROM {table} "
         f"WHERE {c} IS NULL OR NOT regexp_full_match({c}, '[A-Z]{{1,3}}')"
         for c in cats

@@ -172,14 +172,14 @@ WHERE rank <= 10
 
 def _error_by_category_sql() -> str:
     cats = [f"cat{i}" for i in range(1, 117)]
-    stacked = " UNION ALL ".join(f"SELECT run_id, label, prediction, '{c}' AS column, {c} AS value FROM j" for c in cats)
+    stacked = " UNION ALL ".join(f"SELECT run_id, label, prediction, '{c}' AS \"column\", {c} AS value FROM j" for c in cats)
     return f"""
 WITH v AS (SELECT * FROM {_PAIRS} AS d WHERE split = 'validation' AND prediction IS NOT NULL),
 c AS (SELECT DISTINCT id, {', '.join(cats)} FROM claims_train),
 j AS (SELECT v.run_id, v.label, v.prediction, c.* FROM v JOIN c ON v.id = c.id)
-SELECT run_id, column, value, count(*) AS n, avg(abs(prediction - label)) AS mae,
+SELECT run_id, "column", value, count(*) AS n, avg(abs(prediction - label)) AS mae,
        avg(prediction - label) AS bias
-FROM ({stacked}) AS t GROUP BY run_id, column, value
+FROM ({stacked}) AS t GROUP BY run_id, "column", value
 """
 
 
