@@ -6,7 +6,7 @@ through one ``unpivot`` into (column, value) pairs followed by one
 most one row per distinct (column, value) per task, however skewed the code
 frequencies are. Vocabularies are small (the number of distinct codes), which
 is what lets encoding run as a map-side lookup inside each task rather than as
-a join; ``encoding_model`` checks that size before taking a vocabulary to the
+a join; ``vocabulary_labels`` checks that size before taking a vocabulary to the
 driver.
 """
 
@@ -156,19 +156,35 @@ def vocabulary_labels(vocabulary: DataFrame, columns: Sequence[str],
     return {c: [v for _, v in sorted(pairs)] for c, pairs in ordered.items()}
 
 
-def encoding_model(labels: dict[str, list[str]], columns: Sequence[str],
-                   handle_invalid: str = "keep") -> StringIndexerModel:
-    """A fitted multi-column indexer built from known vocabularies.
+def encoding_models(labels: dict[str, list[str]], columns: Sequence[str],
+                    handle_invalid: str = "keep") -> list[StringIndexerModel]:
+    """Fitted multi-column indexers built from known vocabularies.
 
     Index i stands for the i-th code; outputs carry nominal metadata so tree
-    learners split on sets of codes, not on their order.
+    learners split on sets of codes, not on their order. Columns are grouped
+    by vocabulary size, one indexer per size: a multi-column indexer built
+    from Python pads shorter label lists with nulls up to the longest one,
+    which would misstate every column's number of codes.
     """
-    return StringIndexerModel.from_arrays_of_labels(
-        [labels[c] for c in columns],
-        inputCols=list(columns),
-        outputCols=[encoded_name(c) for c in columns],
-        handleInvalid=handle_invalid,
-    )
+    by_size: dict[int, list[str]] = {}
+    for c in columns:
+        by_size.setdefault(len(labels[c]), []).append(c)
+    return [
+        StringIndexerModel.from_arrays_of_labels(
+            [labels[c] for c in group],
+            inputCols=list(group),
+            outputCols=[encoded_name(c) for c in group],
+            handleInvalid=handle_invalid,
+        )
+        for _, group in sorted(by_size.items())
+    ]
+
+
+def encode(df: DataFrame, labels: dict[str, list[str]], columns: Sequence[str],
+           handle_invalid: str = "keep") -> DataFrame:
+    for model in encoding_models(labels, columns, handle_invalid):
+        df = model.transform(df)
+    return df
 
 
 def invalid_code_guard(columns: Sequence[str], sizes: dict[str, int], handle_invalid: str) -> tuple[list[Column], Column | None]:
@@ -199,7 +215,7 @@ def category_encoding(df: DataFrame, vocabulary: DataFrame, handle_invalid: str
     cats = categorical_columns(df.columns)
     labels = vocabulary_labels(vocabulary, cats)
     sizes = {c: len(v) for c, v in labels.items()}
-    encoded = encoding_model(labels, cats, "keep").transform(df.select(KEY, *cats))
+    encoded = encode(df.select(KEY, *cats), labels, cats, "keep")
     idx_cols, skip = invalid_code_guard(cats, sizes, handle_invalid)
     if skip is not None:
         encoded = encoded.where(~skip)

@@ -86,7 +86,7 @@ def feature_vectors(train: DataFrame, test: DataFrame | None = None, excluded: S
     vocab = categories.category_vocabulary(train, test, scope)
     labels = categories.vocabulary_labels(vocab, used_cats)
     rows, _ = split_usable(drop_repeated_rows(train), [KEY, TARGET, *used])
-    encoded = categories.encoding_model(labels, used_cats, "error").transform(rows)
+    encoded = categories.encode(rows, labels, used_cats, "error")
     inputs = assembler_inputs(train.columns, excluded)
     vec = assembler(inputs).transform(encoded)
     return vec.select(
@@ -108,7 +108,7 @@ def one_hot_features(train: DataFrame, test: DataFrame | None = None, excluded:
     vocab = categories.category_vocabulary(train, test, scope)
     labels = categories.vocabulary_labels(vocab, used_cats)
     rows, _ = split_usable(drop_repeated_rows(train), [KEY, TARGET, *used])
-    encoded = categories.encoding_model(labels, used_cats, "error").transform(rows)
+    encoded = categories.encode(rows, labels, used_cats, "error")
     slots: list[Column] = []
     offset = 0
     for c in used_cats:

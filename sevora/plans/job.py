@@ -35,7 +35,8 @@ from sevora.plans import settings as run_cfg
 from sevora.plans.models import FeatureEncoding, build_encoding, full_model, make_estimator, tree_importances
 from sevora.plans.tuning import SearchResult, cross_validate
 from sevora.sources.csv import write_single_csv
-from sevora.sources.uri import read_claims_uri
+from sevora.sources.tables import new_work_dir
+from sevora.sources.uri import read_claims_uri, resolve_uri
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("section", T.StringType()), T.StructField("name", T.StringType()),
@@ -173,6 +174,15 @@ def report_rows(result: RunResult) -> list[tuple]:
     return rows
 
 
+def output_location(spark: SparkSession, output_file: str) -> str:
+    """Where predictions go: absolute paths and URIs as given; a bare relative
+    path lands in a fresh folder below the session's shared folder, never in
+    the driver's working directory."""
+    if "://" in output_file or output_file.startswith("/"):
+        return resolve_uri(output_file)
+    return f"{new_work_dir(spark, 'output')}/{output_file}"
+
+
 def fit_best(prepared: PreparedRun, params: dict):
     est = make_estimator(prepared.settings.estimator, params, prepared.seed)
     return est.fit(prepared.training)
@@ -218,7 +228,7 @@ def run_job(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame | No
         predictions=predictions, split_predictions=scored, set_aside=prepared.set_aside.unionByName(test_aside),
         metrics=metrics, counts=counts, importances=importances, prepared=prepared)
     if write_output and cfg.output_file:
-        result.written = write_single_csv(predictions, cfg.output_file)
+        result.written = write_single_csv(predictions, output_location(spark, cfg.output_file))
     return result
 
 
