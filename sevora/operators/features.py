@@ -121,3 +121,16 @@ def one_hot_features(train: DataFrame, test: DataFrame | None = None, excluded:
         F.col(KEY), F.col(TARGET).cast("double").alias(LABEL), active.alias("active"),
         F.array(*[F.col(c).cast("double") for c in used_nums]).alias("cont"),
     )
+
+
+# Reference queries in DuckDB SQL over claims_train.
+_CATS_SQL = "[" + ", ".join(f"cat{i}" for i in range(1, 117)) + "]"
+_CONTS_SQL = "[" + ", ".join(f"cont{i}" for i in range(1, 15)) + "]"
+
+LABEL_PROJECTION_SQL = f"""
+SELECT id, {_CATS_SQL} AS cats, {_CONTS_SQL} AS conts, CAST(loss AS DOUBLE) AS label FROM claims_train
+"""
+
+CLAIMS_DEDUP_SQL = f"""
+SELECT DISTINCT id, {_CATS_SQL} AS cats, {_CONTS_SQL} AS conts, loss FROM claims_train
+"""

@@ -222,3 +222,56 @@ def first_valid_run(settings: DataFrame, estimator: str) -> int:
 
 def valid_run_ids(settings: DataFrame) -> list[int]:
     return sorted(int(r["run_id"]) for r in valid_settings(settings).select("run_id").collect())
+
+
+# Reference queries in DuckDB SQL over job_settings.
+def _bad_list_sql(name: str, minimum: int) -> str:
+    return f"({name} IS NOT NULL AND (len({name}) = 0 OR len(list_filter({name}, lambda x: x < {minimum})) > 0))"
+
+
+RESOLVE_JOB_SETTINGS_SQL = f"""
+WITH s AS (SELECT *, lower(trim(estimator)) AS est FROM job_settings),
+r AS (
+  SELECT run_id, est AS estimator,
+    CASE WHEN est = 'forest' THEN list_sort(list_distinct(coalesce(num_trees, [3]))) END AS num_trees,
+    CASE WHEN est = 'boosting' THEN list_sort(list_distinct(coalesce(max_iter, [30]))) END AS max_iter,
+    list_sort(list_distinct(coalesce(max_depth, CASE WHEN est = 'boosting' THEN [3] ELSE [4] END))) AS max_depth,
+    CASE WHEN est <> 'boosting' THEN list_sort(list_distinct(coalesce(max_bins, [32]))) END AS max_bins,
+    CAST(coalesce(num_folds, 10) AS INTEGER) AS num_folds,
+    CAST(coalesce(train_sample, 1.0) AS DOUBLE) AS train_sample,
+    CAST(coalesce(test_sample, 1.0) AS DOUBLE) AS test_sample,
+    train_input, test_input, CASE WHEN output_file <> '' THEN output_file END AS output_file,
+    coalesce(excluded, ['cat109', 'cat110', 'cat112', 'cat113', 'cat116']) AS excluded, random_state
+  FROM s),
+p AS (
+  SELECT *, CASE
+    WHEN estimator IS NULL OR estimator NOT IN ('forest', 'boosting') THEN 'estimator'
+    WHEN train_sample < 0 OR train_sample > 1 OR isnan(train_sample) THEN 'train_sample'
+    WHEN test_sample < 0 OR test_sample > 1 OR isnan(test_sample) THEN 'test_sample'
+    WHEN num_folds < 2 THEN 'num_folds'
+    WHEN {_bad_list_sql('num_trees', 1)} OR {_bad_list_sql('max_iter', 1)} OR {_bad_list_sql('max_depth', 0)}
+         OR {_bad_list_sql('max_bins', 2)} THEN 'grid'
+  END AS problem FROM r)
+SELECT run_id, estimator, num_trees, max_iter, max_depth, max_bins, num_folds, train_sample, test_sample,
+       train_input, test_input, output_file, excluded, random_state, problem IS NULL AS valid, problem FROM p
+"""
+
+PARAM_GRID_SQL = f"""
+WITH v AS (SELECT * FROM ({RESOLVE_JOB_SETTINGS_SQL}) AS r WHERE valid),
+a AS (SELECT run_id, unnest(coalesce(num_trees, [NULL::INTEGER])) AS num_trees, max_iter, max_depth, max_bins FROM v),
+b AS (SELECT run_id, num_trees, unnest(coalesce(max_iter, [NULL::INTEGER])) AS max_iter, max_depth, max_bins FROM a),
+c AS (SELECT run_id, num_trees, max_iter, unnest(max_depth) AS max_depth, max_bins FROM b),
+d AS (SELECT run_id, num_trees, max_iter, max_depth, unnest(coalesce(max_bins, [NULL::INTEGER])) AS max_bins FROM c)
+SELECT run_id,
+       CAST(row_number() OVER (PARTITION BY run_id ORDER BY coalesce(num_trees, max_iter), max_depth, max_bins) - 1
+            AS INTEGER) AS candidate,
+       num_trees, max_iter, max_depth, max_bins
+FROM d
+"""
+
+SEARCH_COST_SQL = f"""
+WITH v AS (SELECT * FROM ({RESOLVE_JOB_SETTINGS_SQL}) AS r WHERE valid),
+n AS (SELECT run_id, num_folds, CAST(coalesce(len(num_trees), 1) * coalesce(len(max_iter), 1) * len(max_depth)
+             * coalesce(len(max_bins), 1) AS INTEGER) AS n_candidates FROM v)
+SELECT run_id, n_candidates, num_folds, CAST(num_folds * n_candidates + 1 AS INTEGER) AS n_fits FROM n
+"""
