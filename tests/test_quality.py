@@ -26,7 +26,7 @@ def test_quarantine_reports_each_problem_once(spark):
 
 def test_schema_check(spark):
     train = spark.createDataFrame([(1, "A", "x", 1.0, 2.0)], "id bigint, cat1 string, paid string, cont1 double, loss double")
-    test = spark.createDataFrame([(2, "A", 1.0, "z")], "id bigint, cat1 string, cont1 double, extra string")
+    test = spark.createDataFrame([(2, "A", 1.0, 3.0)], "id bigint, cat1 string, cont1 double, extra double")
     rows = {(r.source, r.column): r for r in quality.claims_schema_check(spark, train, test).collect()}
     assert rows[("claims_train", "paid")].problem == "string_not_categorical"
     assert rows[("claims_test", "extra")].problem == "extra_in_test"
