@@ -25,14 +25,21 @@ from sevora.plans import job, models
 from sevora.plans import settings as run_cfg
 from sevora.plans.tuning import FOLD_SCORES_SCHEMA, GRID_SCORES_SCHEMA
 from sevora import __version__
+from sevora.session import use_wide_table_settings
 from sevora.sources.tables import new_work_dir, read_table, shared_dir
 from sevora.streaming import claims_streams
 
 
 def _claims(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    use_wide_table_settings(spark)
     return read_table(spark, data_dir, "claims_train"), read_table(spark, data_dir, "claims_test")
 
 
+def _train(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_wide_table_settings(spark)
+    return read_table(spark, data_dir, "claims_train")
+
+
 # Categories -----------------------------------------------------------------
 
 def category_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,17 +77,18 @@ def approx_category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def category_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return categories.category_loss_profile(read_table(spark, data_dir, "claims_train"))
+    return categories.category_loss_profile(_train(spark, data_dir))
 
 
 # Row preparation -----------------------------------------------------------
 
 def label_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = read_table(spark, data_dir, "claims_train")
+    train = _train(spark, data_dir)
     return features.as_lists(features.label_projection(train), label="label")
 
 
 def claims_dedup(spark: SparkSession, data_dir: str, table: str = "claims_train") -> DataFrame:
+    use_wide_table_settings(spark)
     return features.as_lists(features.drop_repeated_rows(read_table(spark, data_dir, table)))
 
 
@@ -94,12 +102,13 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bernoulli_sample(spark: SparkSession, data_dir: str, table: str = "claims_train", fraction: float = 0.5,
                      seed: int | None = None) -> DataFrame:
+    use_wide_table_settings(spark)
     df = read_table(spark, data_dir, table)
     return features.as_lists(sampling.bernoulli_sample(df, fraction, seed))
 
 
 def train_validation_split(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
-    train = read_table(spark, data_dir, "claims_train")
+    train = _train(spark, data_dir)
     return sampling.train_validation_split(train.select(KEY), (0.7, 0.3), seed)
 
 
@@ -109,7 +118,7 @@ def kfold_assignment(spark: SparkSession, data_dir: str, run_id: int | None = No
     settings = read_table(spark, data_dir, "job_settings")
     rid = run_id if run_id is not None else run_cfg.first_valid_run(settings, run_cfg.FOREST)
     k = run_cfg.run_settings(settings, rid).num_folds
-    ids = read_table(spark, data_dir, "claims_train").select(KEY).distinct()
+    ids = _train(spark, data_dir).select(KEY).distinct()
     return sampling.kfold_assignment(ids, k, seed)
 
 
@@ -135,7 +144,7 @@ def continuous_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loss_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.loss_quantiles(read_table(spark, data_dir, "claims_train"))
+    return quality.loss_quantiles(_train(spark, data_dir))
 
 
 # Scored pairs ------------------------------------------------------------------
@@ -167,7 +176,7 @@ def worst_predictions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 def error_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.error_by_category(read_table(spark, data_dir, "scored_claims"),
-                                     read_table(spark, data_dir, "claims_train"))
+                                     _train(spark, data_dir))
 
 
 # Settings ----------------------------------------------------------------------
@@ -185,7 +194,7 @@ def search_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    columns = read_table(spark, data_dir, "claims_train").columns
+    columns = _train(spark, data_dir).columns
     return run_cfg.feature_columns(read_table(spark, data_dir, "job_settings"), columns)
 
 
@@ -373,7 +382,7 @@ def streaming_test_scoring(spark: SparkSession, data_dir: str, run_id: int | Non
 
 def streaming_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running code counts of ``claims_train`` read as a file stream."""
-    schema = read_table(spark, data_dir, "claims_train").schema
+    schema = _train(spark, data_dir).schema
     work = new_work_dir(spark, "category-counts")
     stream = claims_streams.file_stream(spark, data_dir, schema, "claims_train.parquet")
     claims_streams.start_category_counts(stream, f"{work}/counts", f"{work}/checkpoint").awaitTermination()
