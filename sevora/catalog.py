@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sevora.functions.roles import KEY, TARGET
+from sevora.functions.roles import KEY, TARGET, feature_source_columns
 from sevora.operators import categories, features, quality, sampling, scoring
 from sevora.plans import job, models
 from sevora.plans import settings as run_cfg
@@ -219,6 +219,20 @@ def run_tuning_job(spark: SparkSession, data_dir: str, estimator: str = run_cfg.
     return job.run_job(spark, cfg, train, test, write_output=write_output)
 
 
+def set_aside_claims(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Claims a run leaves out because a used value is null: (source, id, reason), once per claim.
+
+    Uses the run's exclusions to decide which columns are used; no model is fitted.
+    """
+    cfg = _default_run(spark, data_dir, run_cfg.FOREST, run_id)
+    train, test = _claims(spark, data_dir)
+    used = feature_source_columns(train.columns, cfg.excluded)
+    _, train_aside = features.split_usable(train.select(KEY, TARGET, *used).distinct(), [KEY, TARGET, *used])
+    _, test_aside = features.split_usable(test.select(KEY, *used).distinct(), [KEY, *used])
+    return train_aside.select(F.lit("claims_train").alias("source"), KEY, "reason").unionByName(
+        test_aside.select(F.lit("claims_test").alias("source"), KEY, "reason"))
+
+
 def forest_job(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     return run_tuning_job(spark, data_dir, run_cfg.FOREST, run_id).predictions
 
