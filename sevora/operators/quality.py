@@ -16,19 +16,31 @@ TEST_SOURCE = "claims_test"
 
 
 def _problems(df: DataFrame, source: str, columns: list[str], cats: set[str]) -> DataFrame:
-    """(source, id, column, problem, value) for nulls and malformed codes of one table."""
-    entries: list[Column] = []
-    for c in columns:
-        v = F.col(c)
-        problem = F.when(v.isNull(), F.lit("null_value"))
-        if c in cats:
-            problem = problem.when(~v.rlike(CODE_PATTERN), F.lit("malformed_code"))
-        value = v if c in cats else F.lit(None).cast("string")
-        entries.append(F.struct(F.lit(c).alias("column"), problem.alias("problem"),
-                                F.when(v.isNotNull(), value).alias("value")))
-    found = F.filter(F.array(*entries), lambda e: e["problem"].isNotNull())
-    return df.select(F.lit(source).alias("source"), F.col(KEY).cast("bigint").alias(KEY),
-                     F.explode(found).alias("e")).select("source", KEY, "e.column", "e.problem", "e.value")
+    """(source, id, column, problem, value) for nulls and malformed codes of one table.
+
+    Each row is unpivoted into one (column, value) pair per checked column and
+    only the pairs with a problem are kept; the unpivot and filter run in
+    generated code, so no per-row expression grows with the column count.
+    """
+    key = F.col(KEY).cast("bigint").alias(KEY)
+    cat_cols = [c for c in columns if c in cats]
+    num_cols = [c for c in columns if c not in cats]
+    parts = []
+    if cat_cols:
+        codes = df.select(key, *cat_cols).unpivot([KEY], cat_cols, "column", "value")
+        bad = codes.where(F.col("value").isNull() | ~F.col("value").rlike(CODE_PATTERN))
+        parts.append(bad.select(
+            KEY, "column",
+            F.when(F.col("value").isNull(), F.lit("null_value")).otherwise(F.lit("malformed_code")).alias("problem"),
+            "value"))
+    if num_cols:
+        nums = df.select(key, *[F.col(c).cast("double") for c in num_cols]).unpivot([KEY], num_cols, "column", "v")
+        parts.append(nums.where(F.col("v").isNull()).select(
+            KEY, "column", F.lit("null_value").alias("problem"), F.lit(None).cast("string").alias("value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(F.lit(source).alias("source"), KEY, "column", "problem", "value")
 
 
 def claims_quarantine(train: DataFrame, test: DataFrame) -> DataFrame:

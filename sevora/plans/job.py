@@ -132,9 +132,10 @@ class RunResult:
     prepared: PreparedRun | None = None
 
     def release(self) -> None:
-        """Drop the cached training rows once the results have been read."""
+        """Drop the cached training rows and predictions once the results have been read."""
         if self.prepared is not None:
             self.prepared.release()
+        self.predictions.unpersist()
 
     def importance_frame(self, spark: SparkSession) -> DataFrame:
         schema = "position int, feature string, importance double"
@@ -219,8 +220,10 @@ def run_job(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame | No
     scored, metrics, counts = evaluate(prepared, tree_model)
     model = full_model(prepared.encoding, tree_model)
     priced_rows, test_aside = test_rows(cfg, prepared.encoding, test, prepared.seed)
-    predictions = model.transform(priced_rows).select(KEY, F.col("prediction").alias(TARGET))
-    counts["test"] = priced_rows.count()
+    # Priced once: (id, loss) is small, and the count and every reader reuse it.
+    predictions = model.transform(priced_rows).select(KEY, F.col("prediction").alias(TARGET)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    counts["test"] = predictions.count()
     names = prepared.encoding.feature_names
     importances = [(i, names[i], v) for i, v in enumerate(tree_importances(tree_model))]
     result = RunResult(
