@@ -78,7 +78,7 @@ def _schema_rows(source: str, schema: T.StructType, other: set[str] | None) -> l
             problem = "string_not_categorical"
         elif other is not None and f.name not in other:
             problem = "extra_in_test"
-        rows.append((source, pos, f.name, role, f.dataType.typeName(), problem))
+        rows.append((source, pos, f.name, role, f.dataType.simpleString(), problem))
     return rows
 
 
