@@ -110,6 +110,7 @@ def test_rows(cfg: run_cfg.RunSettings, encoding: FeatureEncoding, test: DataFra
 
 
 def search(prepared: PreparedRun, parallelism: int = 4) -> SearchResult:
+    require_training_rows(prepared)
     cfg = prepared.settings
     return cross_validate(prepared.training, cfg.run_id, cfg.estimator, cfg.grid(), cfg.num_folds,
                           prepared.seed, parallelism)
@@ -184,7 +185,16 @@ def output_location(spark: SparkSession, output_file: str) -> str:
     return f"{new_work_dir(spark, 'output')}/{output_file}"
 
 
+def require_training_rows(prepared: PreparedRun) -> None:
+    """Fail early, and say why, when no labelled row survives preparation."""
+    if not prepared.training.take(1):
+        raise ValueError(
+            f"run {prepared.settings.run_id}: no usable training rows; every sampled labelled claim "
+            "has a null in a used column or falls in validation (see the set-aside rows)")
+
+
 def fit_best(prepared: PreparedRun, params: dict):
+    require_training_rows(prepared)
     est = make_estimator(prepared.settings.estimator, params, prepared.seed)
     return est.fit(prepared.training)
 
