@@ -109,11 +109,11 @@ def test_rows(cfg: run_cfg.RunSettings, encoding: FeatureEncoding, test: DataFra
     return usable, aside.select(F.lit("claims_test").alias("source"), KEY, "reason")
 
 
-def search(prepared: PreparedRun, parallelism: int = 4) -> SearchResult:
+def search(prepared: PreparedRun, parallelism: int = 4, metric: str = "rmse") -> SearchResult:
     require_training_rows(prepared)
     cfg = prepared.settings
     return cross_validate(prepared.training, cfg.run_id, cfg.estimator, cfg.grid(), cfg.num_folds,
-                          prepared.seed, parallelism)
+                          prepared.seed, parallelism, metric)
 
 
 @dataclass
@@ -211,12 +211,13 @@ def evaluate(prepared: PreparedRun, tree_model) -> tuple[DataFrame, dict, dict]:
 
 def run_job(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame | None = None,
             test: DataFrame | None = None, parallelism: int = 4, search_single: bool = False,
-            write_output: bool = True) -> RunResult:
+            write_output: bool = True, metric: str = "rmse") -> RunResult:
     """Run one tuning job end to end.
 
     Inputs default to the headed CSV files named by the settings. A grid of
     one candidate needs no search to pick it; ``search_single`` runs the
-    folds anyway when their scores are wanted.
+    folds anyway when their scores are wanted. Candidates are compared by
+    mean fold RMSE unless ``metric`` names mse or mae.
     """
     if train is None:
         train = read_claims_uri(spark, cfg.train_input, labelled=True)
@@ -224,7 +225,7 @@ def run_job(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame | No
         test = read_claims_uri(spark, cfg.test_input, labelled=False)
     prepared = prepare_run(spark, cfg, train, test)
     grid = cfg.grid()
-    result_search = search(prepared, parallelism) if (len(grid) > 1 or search_single) else None
+    result_search = search(prepared, parallelism, metric) if (len(grid) > 1 or search_single) else None
     best = grid[result_search.best] if result_search else grid[0]
     tree_model = fit_best(prepared, best)
     scored, metrics, counts = evaluate(prepared, tree_model)

@@ -83,3 +83,57 @@ def test_saved_model_prices_identically(spark, scratch):
     again = models.load_model(spark, path).transform(test).select("id", F.col("prediction").alias("p2"))
     both = result.predictions.join(again, "id").collect()
     assert len(both) == 100 and all(r.loss == r.p2 for r in both)
+
+
+def test_cv_score_of_group_mean_forest_is_closed_form(spark):
+    from sevora.plans.tuning import cross_validate
+    from sevora.operators import sampling
+
+    train = planted(spark, 900)
+    enc = models.build_encoding(["id", "cat1", "loss"], {"cat1": ["A", "B", "C"]}, [], 32)
+    data = sampling.kfold_assignment(train, 3, seed=4).withColumn("label", F.col("loss"))
+    data = enc.transformer().transform(data).select("id", "fold", "cat1", "label", "features").cache()
+
+    def group_mean_forest(estimator, params, seed):
+        return RandomForestRegressor(numTrees=1, maxDepth=3, bootstrap=False, featureSubsetStrategy="all", seed=1)
+
+    res = cross_validate(data, 1, "forest", [dict(num_trees=1, max_depth=3, max_bins=32)], 3, 4,
+                         parallelism=2, make=group_mean_forest)
+    for _, _, fold, n_fit, n_scored, rmse in res.fold_scores:
+        fit = data.where(F.col("fold") != fold).groupBy("cat1").agg(F.avg("label").alias("m"))
+        held = data.where(F.col("fold") == fold).join(fit, "cat1")
+        want = held.agg(F.sqrt(F.avg((F.col("label") - F.col("m")) ** 2))).first()[0]
+        assert rmse == pytest.approx(want)
+        assert n_fit + n_scored == 900
+    assert res.avg_rmse[0] == pytest.approx(sum(s[5] for s in res.fold_scores) / 3)
+
+
+def test_mae_can_drive_the_search(spark):
+    from sevora.plans.tuning import cross_validate
+    from sevora.operators import sampling
+
+    train = planted(spark, 300)
+    enc = models.build_encoding(["id", "cat1", "cont1", "loss"], {"cat1": ["A", "B", "C"]}, [], 32)
+    data = sampling.kfold_assignment(train, 2, seed=4).withColumn("label", F.col("loss"))
+    data = enc.transformer().transform(data).cache()
+    res = cross_validate(data, 1, "forest", [dict(num_trees=2, max_depth=1, max_bins=32),
+                                             dict(num_trees=2, max_depth=4, max_bins=32)], 2, 4, metric="mae")
+    assert res.best in (0, 1) and len(res.fold_scores) == 4
+    with pytest.raises(ValueError):
+        cross_validate(data, 1, "forest", [dict(num_trees=2, max_depth=1, max_bins=32)], 2, 4, metric="r2")
+
+
+def test_column_with_more_codes_than_bins_is_fed_as_rank(spark):
+    # Made-up claims whose third category has 40 codes, above 32 bins.
+    rows = [(i, "AB"[i % 2], "XY"[i % 2], f"C{i % 40}", (i % 97) / 97.0, 0.5, 100.0 + 10 * (i % 40))
+            for i in range(800)]
+    train = claims_rows(spark, rows)
+    test = claims_rows(spark, [r[:-1] for r in rows[:50]], labelled=False)
+    cfg = S.RunSettings(run_id=1, estimator="forest", num_trees=(3,), max_depth=(4,), max_bins=(32,),
+                        num_folds=2, excluded=())
+    result = job.run_job(spark, cfg, train, test)
+    assert result.encoding.ordinal == ["cat3"]
+    assert result.predictions.count() == 50
+    names = [n for _, n, _ in result.importances]
+    assert "idx_cat3" in names
+    result.release()
