@@ -95,7 +95,12 @@ def prepare_run(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame,
         .withColumn(LABEL, F.col(TARGET).cast("double"))
     )
     encoded = encoding.transformer().transform(prepared).select(KEY, "split", "fold", LABEL, "features")
-    cached = encoded.repartition(training_partitions(spark), KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    # Spread the encoded rows by id over the session's shuffle width (the fits
+    # scan them many times), and sort each partition by id: the forest's
+    # per-partition resampling depends on row order, which a shuffle alone
+    # leaves to the order in which map outputs arrive.
+    cached = encoded.repartition(training_partitions(spark), KEY).sortWithinPartitions(KEY).persist(
+        StorageLevel.MEMORY_AND_DISK)
     aside = aside.select(F.lit("claims_train").alias("source"), KEY, "reason")
     return PreparedRun(settings=cfg, encoding=encoding, labelled=cached, set_aside=aside, seed=seed)
 

@@ -137,3 +137,14 @@ def test_column_with_more_codes_than_bins_is_fed_as_rank(spark):
     names = [n for _, n, _ in result.importances]
     assert "idx_cat3" in names
     result.release()
+
+
+def test_same_seed_gives_same_predictions_under_any_input_partitioning(spark):
+    train, test = planted(spark, 400), planted(spark, 60, labelled=False, start=7000)
+    cfg = S.RunSettings(run_id=1, estimator="forest", num_trees=(4,), max_depth=(4,), num_folds=2, excluded=(),
+                        random_state=3)
+    a = job.run_job(spark, cfg, train, test)
+    b = job.run_job(spark, cfg, train.repartition(7), test.repartition(3))
+    assert dict(a.predictions.collect()) == dict(b.predictions.collect())
+    a.release()
+    b.release()
