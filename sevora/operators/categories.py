@@ -100,18 +100,25 @@ def category_cardinality(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
-def approx_category_cardinality(train: DataFrame, test: DataFrame, lg_config_k: int = 14) -> DataFrame:
+def approx_category_cardinality(train: DataFrame, test: DataFrame, lg_config_k: int = 14,
+                                merge_buckets: int = 64) -> DataFrame:
     """Estimated distinct codes per table and column, from mergeable HLL sketches.
 
-    Each table is scanned once to build one sketch per column; the sketches
-    of the two tables are merged for the combined estimate without a rescan.
-    With 2**14 registers the relative standard error is about 0.8%.
+    Sketches are merged as a tree: each task builds one sketch per column in
+    one of ``merge_buckets`` buckets (chosen by its partition), each bucket is
+    merged on its own reducer, and a second, small aggregate unions the
+    buckets of each column, and then the two tables for the combined figure.
+    No single task ever receives every task's sketches. With 2**14 registers
+    the relative standard error is about 0.8%.
     """
     cats = categorical_columns(train.columns)
 
     def sketches(df: DataFrame, source: str) -> DataFrame:
-        row = df.select(*[F.hll_sketch_agg(F.col(c), lg_config_k).alias(c) for c in cats])
-        return row.unpivot([], cats, "column", "sketch").withColumn("source", F.lit(source))
+        bucket = (F.spark_partition_id() % F.lit(int(merge_buckets))).alias("_bucket")
+        long = df.select(bucket, *cats).unpivot(["_bucket"], cats, "column", "value")
+        level1 = long.groupBy("column", "_bucket").agg(F.hll_sketch_agg("value", lg_config_k).alias("sketch"))
+        return level1.groupBy("column").agg(F.hll_union_agg("sketch").alias("sketch")).withColumn(
+            "source", F.lit(source))
 
     both = sketches(train, "claims_train").unionByName(sketches(test, "claims_test"))
     merged = both.groupBy("column").agg(F.hll_union_agg("sketch").alias("sketch")).withColumn(
