@@ -225,9 +225,9 @@ def run_job(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame | No
     mean fold RMSE unless ``metric`` names mse or mae.
     """
     if train is None:
-        train = read_claims_uri(spark, cfg.train_input, labelled=True)
+        train = read_claims_uri(spark, cfg.train_input)
     if test is None:
-        test = read_claims_uri(spark, cfg.test_input, labelled=False)
+        test = read_claims_uri(spark, cfg.test_input)
     prepared = prepare_run(spark, cfg, train, test)
     grid = cfg.grid()
     result_search = search(prepared, parallelism, metric) if (len(grid) > 1 or search_single) else None

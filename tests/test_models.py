@@ -148,3 +148,25 @@ def test_same_seed_gives_same_predictions_under_any_input_partitioning(spark):
     assert dict(a.predictions.collect()) == dict(b.predictions.collect())
     a.release()
     b.release()
+
+
+def test_job_reads_csv_inputs_named_by_uri(spark, scratch):
+    from sevora.functions.roles import claims_schema
+    from sevora.sources.csv import read_claims_csv, write_claims_csv
+
+    train, test = planted(spark, 300), planted(spark, 40, labelled=False, start=9000)
+    # A made-up dirty row: a null code must be set aside with its reason, not fail the job.
+    dirty = claims_rows(spark, [(8888, None, "X", "Q", 0.5, 0.5, 1234.0)])
+    write_claims_csv(train.unionByName(dirty), os.path.join(scratch, "train"))
+    write_claims_csv(test, os.path.join(scratch, "test"))
+    cfg = S.RunSettings(run_id=9, estimator="boosting", max_iter=(3,), max_depth=(2,), max_bins=None,
+                        num_folds=2, excluded=(), train_input=f"file://{scratch}/train",
+                        test_input=f"file://{scratch}/test", output_file=f"file://{scratch}/out")
+    assert read_claims_csv(spark, cfg.train_input, labelled=None).schema == claims_schema(3, 2, True)
+    result = job.run_job(spark, cfg)
+    assert sorted(r.id for r in result.predictions.collect()) == list(range(9000, 9040))
+    aside = result.set_aside.collect()
+    assert [(r.source, r.id, r.reason) for r in aside] == [("claims_train", 8888, "null_value:cat1")]
+    back = spark.read.option("header", "true").csv(f"{scratch}/out")
+    assert back.columns == ["id", "loss"] and back.count() == 40
+    result.release()
