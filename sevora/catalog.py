@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from sevora.functions.roles import KEY, TARGET, feature_source_columns
 from sevora.operators import categories, features, quality, sampling, scoring
+from sevora.operators.rows import one_row_per_key
 from sevora.plans import job, models
 from sevora.plans import settings as run_cfg
 from sevora.plans.tuning import FOLD_SCORES_SCHEMA, GRID_SCORES_SCHEMA
@@ -89,7 +90,7 @@ def label_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_dedup(spark: SparkSession, data_dir: str, table: str = "claims_train") -> DataFrame:
     use_wide_table_settings(spark)
-    return features.as_lists(features.drop_repeated_rows(read_table(spark, data_dir, table)))
+    return features.as_lists(one_row_per_key(read_table(spark, data_dir, table)))
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,8 +228,9 @@ def set_aside_claims(spark: SparkSession, data_dir: str, run_id: int | None = No
     cfg = _default_run(spark, data_dir, run_cfg.FOREST, run_id)
     train, test = _claims(spark, data_dir)
     used = feature_source_columns(train.columns, cfg.excluded)
-    _, train_aside = features.split_usable(train.select(KEY, TARGET, *used).distinct(), [KEY, TARGET, *used])
-    _, test_aside = features.split_usable(test.select(KEY, *used).distinct(), [KEY, *used])
+    _, train_aside = features.split_usable(one_row_per_key(train.select(KEY, TARGET, *used)),
+                                           [KEY, TARGET, *used])
+    _, test_aside = features.split_usable(one_row_per_key(test.select(KEY, *used)), [KEY, *used])
     return train_aside.select(F.lit("claims_train").alias("source"), KEY, "reason").unionByName(
         test_aside.select(F.lit("claims_test").alias("source"), KEY, "reason"))
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sevora.functions.roles import KEY, categorical_columns, encoded_name
+from sevora.operators.rows import one_row_per_key
 
 BOTH = "both"
 TRAIN = "train"
@@ -133,7 +134,7 @@ def approx_category_cardinality(train: DataFrame, test: DataFrame, lg_config_k:
 def category_loss_profile(train: DataFrame) -> DataFrame:
     """Per (column, value) of distinct labelled rows: count, loss mean/min/max, share."""
     cats = categorical_columns(train.columns)
-    rows = train.select(KEY, *cats, "loss").distinct().where(F.col("loss").isNotNull())
+    rows = one_row_per_key(train.select(KEY, *cats, "loss")).where(F.col("loss").isNotNull())
     stats = long_codes(rows, cats, keep=["loss"]).groupBy("column", "value").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("loss").alias("mean_loss"),

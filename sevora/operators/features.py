@@ -20,6 +20,7 @@ from sevora.functions.roles import (
     numeric_columns,
 )
 from sevora.operators import categories
+from sevora.operators.rows import one_row_per_key
 
 
 def as_lists(df: DataFrame, label: str | None = TARGET) -> DataFrame:
@@ -85,7 +86,7 @@ def feature_vectors(train: DataFrame, test: DataFrame | None = None, excluded: S
     used_cats = [c for c in used if is_categorical(c)]
     vocab = categories.category_vocabulary(train, test, scope)
     labels = categories.vocabulary_labels(vocab, used_cats)
-    rows, _ = split_usable(drop_repeated_rows(train), [KEY, TARGET, *used])
+    rows, _ = split_usable(one_row_per_key(train.select(KEY, TARGET, *used)), [KEY, TARGET, *used])
     encoded = categories.encode(rows, labels, used_cats, "error")
     inputs = assembler_inputs(train.columns, excluded)
     vec = assembler(inputs).transform(encoded)
@@ -107,7 +108,7 @@ def one_hot_features(train: DataFrame, test: DataFrame | None = None, excluded:
     used_nums = [c for c in used if not is_categorical(c)]
     vocab = categories.category_vocabulary(train, test, scope)
     labels = categories.vocabulary_labels(vocab, used_cats)
-    rows, _ = split_usable(drop_repeated_rows(train), [KEY, TARGET, *used])
+    rows, _ = split_usable(one_row_per_key(train.select(KEY, TARGET, *used)), [KEY, TARGET, *used])
     encoded = categories.encode(rows, labels, used_cats, "error")
     slots: list[Column] = []
     offset = 0

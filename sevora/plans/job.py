@@ -31,6 +31,7 @@ from sevora.functions.metrics import METRIC_NAMES, metric_aggregates, metric_col
 from sevora.functions.roles import KEY, LABEL, TARGET, categorical_columns, check_numeric_types
 from sevora.operators import categories, sampling
 from sevora.operators.features import split_usable
+from sevora.operators.rows import one_row_per_key
 from sevora.plans import settings as run_cfg
 from sevora.plans.models import FeatureEncoding, build_encoding, full_model, make_estimator, tree_importances
 from sevora.plans.tuning import SearchResult, cross_validate
@@ -87,7 +88,7 @@ def prepare_run(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame,
     required = [KEY, TARGET, *encoding.columns]
     # Keyed sampling commutes with de-duplication (copies share their id), so
     # sampling first shrinks what the de-duplicating shuffle has to move.
-    rows = sampling.bernoulli_sample(train.select(*required), cfg.train_sample, seed).distinct()
+    rows = one_row_per_key(sampling.bernoulli_sample(train.select(*required), cfg.train_sample, seed))
     usable, aside = split_usable(rows, required)
     prepared = (
         usable.withColumn("split", sampling.split_column((0.7, 0.3), seed))
@@ -109,7 +110,7 @@ def test_rows(cfg: run_cfg.RunSettings, encoding: FeatureEncoding, test: DataFra
               ) -> tuple[DataFrame, DataFrame]:
     """(distinct sampled unlabelled rows that can be priced, set-aside rows)."""
     required = [KEY, *encoding.columns]
-    rows = sampling.bernoulli_sample(test.select(*required), cfg.test_sample, seed).distinct()
+    rows = one_row_per_key(sampling.bernoulli_sample(test.select(*required), cfg.test_sample, seed))
     usable, aside = split_usable(rows, required)
     return usable, aside.select(F.lit("claims_test").alias("source"), KEY, "reason")
 
