@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sevora.functions.metrics import metric_aggregates, metric_columns
 from sevora.functions.roles import KEY, categorical_columns
 from sevora.operators.categories import long_codes
+from sevora.operators.rows import one_row_per_key
 
 SCORED_COLUMNS = ("run_id", "split", KEY, "label", "prediction")
 
@@ -106,7 +107,7 @@ def error_by_category(scored: DataFrame, train: DataFrame, columns: Sequence[str
     """Validation MAE and bias per run, categorical column and code."""
     cats = list(columns) if columns is not None else categorical_columns(train.columns)
     val = distinct_pairs(scored).where((F.col("split") == "validation") & F.col("prediction").isNotNull())
-    claims = train.select(KEY, *cats).dropDuplicates([KEY])
+    claims = one_row_per_key(train.select(KEY, *cats))
     joined = val.select("run_id", KEY, "label", "prediction").join(claims, KEY, "inner")
     long = long_codes(joined, cats, keep=["run_id", "label", "prediction"])
     return long.groupBy("run_id", "column", "value").agg(
