@@ -45,13 +45,6 @@ def label_projection(df: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeated_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct row; nulls compare equal.
-
-    Every column is a grouping key, so the map side drops local copies before
-    the shuffle and a hot, many-times re-delivered claim costs one row per task.
-    """
-    return df.distinct()
 
 
 def first_null_column(columns: Sequence[str]) -> Column:

@@ -1,6 +1,4 @@
 import pytest
-from pyspark.errors import PythonException
-from pyspark.sql.utils import AnalysisException
 
 from conftest import claims_rows
 from sevora.operators import categories, features
