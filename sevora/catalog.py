@@ -355,7 +355,9 @@ def search_table(spark: SparkSession, data_dir: str, run_ids: list[int] | None =
         return spark.read.schema(SEARCH_TABLE_SCHEMA).parquet(path)
     except AnalysisException:
         rows = _compute_fold_scores(spark, data_dir, ids)
-        spark.createDataFrame(rows, SEARCH_TABLE_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(path)
+        # The folder is this job's own (named by the digest): an attempt that died
+        # before committing is simply replaced.
+        spark.createDataFrame(rows, SEARCH_TABLE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
         return spark.read.schema(SEARCH_TABLE_SCHEMA).parquet(path)
 
 
