@@ -17,6 +17,7 @@ feature importances.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -45,13 +46,26 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def training_partitions(spark: SparkSession) -> int:
-    """Partitions for the cached training rows: the session's shuffle width."""
-    try:
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        n = 0
-    return max(n, spark.sparkContext.defaultParallelism, 1)
+# Cached training rows per partition: about 100 MB of assembled feature vectors.
+TRAINING_ROWS_PER_PARTITION = 100_000
+# Below this many rows per partition a scan costs more in task overhead than in work.
+MIN_ROWS_PER_PARTITION = 25_000
+
+
+def training_partitions(input_rows: int, fraction: float, cores: int, concurrent_fits: int = 1,
+                        rows_per_partition: int = TRAINING_ROWS_PER_PARTITION) -> int:
+    """Partitions for the cached training rows, sized by data volume.
+
+    Every model fit scans these rows once per tree level, paying a task per
+    partition per scan. Large inputs get one partition per
+    ``rows_per_partition`` rows. Small ones are spread just enough to keep
+    the cores busy: over all cores for a lone fit, over fewer when several
+    fits of a search run side by side.
+    """
+    expected = max(0.0, float(input_rows) * float(fraction))
+    by_volume = math.ceil(expected / rows_per_partition)
+    for_cores = min(math.ceil(cores / max(1, concurrent_fits)), math.ceil(expected / MIN_ROWS_PER_PARTITION))
+    return max(1, by_volume, for_cores)
 
 
 def shared_labels(train: DataFrame, test: DataFrame) -> dict[str, list[str]]:
@@ -77,8 +91,11 @@ class PreparedRun:
 
 
 def prepare_run(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame, test: DataFrame,
-                labels: dict[str, list[str]] | None = None) -> PreparedRun:
-    """Distinct usable labelled rows, sampled, split, folded, encoded and cached."""
+                labels: dict[str, list[str]] | None = None, concurrent_fits: int = 1) -> PreparedRun:
+    """Distinct usable labelled rows, sampled, split, folded, encoded and cached.
+
+    ``concurrent_fits`` is how many model fits will scan the rows at once.
+    """
     check_numeric_types(train.schema)
     seed = keyed.DEFAULT_SEED if cfg.random_state is None else int(cfg.random_state)
     if labels is None:
@@ -96,12 +113,14 @@ def prepare_run(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame,
         .withColumn(LABEL, F.col(TARGET).cast("double"))
     )
     encoded = encoding.transformer().transform(prepared).select(KEY, "split", "fold", LABEL, "features")
-    # Spread the encoded rows by id over the session's shuffle width (the fits
-    # scan them many times), and sort each partition by id: the forest's
+    # Spread the encoded rows by id over partitions sized by volume (the fits
+    # scan them many times; the input row count is a cheap metadata-bound
+    # count), and sort each partition by id: the forest's
     # per-partition resampling depends on row order, which a shuffle alone
     # leaves to the order in which map outputs arrive.
-    cached = encoded.repartition(training_partitions(spark), KEY).sortWithinPartitions(KEY).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    partitions = training_partitions(train.count(), cfg.train_sample, spark.sparkContext.defaultParallelism,
+                                     concurrent_fits)
+    cached = encoded.repartition(partitions, KEY).sortWithinPartitions(KEY).persist(StorageLevel.MEMORY_AND_DISK)
     aside = aside.select(F.lit("claims_train").alias("source"), KEY, "reason")
     return PreparedRun(settings=cfg, encoding=encoding, labelled=cached, set_aside=aside, seed=seed)
 
@@ -229,9 +248,11 @@ def run_job(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame | No
         train = read_claims_uri(spark, cfg.train_input)
     if test is None:
         test = read_claims_uri(spark, cfg.test_input)
-    prepared = prepare_run(spark, cfg, train, test)
     grid = cfg.grid()
-    result_search = search(prepared, parallelism, metric) if (len(grid) > 1 or search_single) else None
+    searching = len(grid) > 1 or search_single
+    concurrent = min(parallelism, len(grid) * cfg.num_folds) if searching else 1
+    prepared = prepare_run(spark, cfg, train, test, concurrent_fits=concurrent)
+    result_search = search(prepared, parallelism, metric) if searching else None
     best = grid[result_search.best] if result_search else grid[0]
     tree_model = fit_best(prepared, best)
     scored, metrics, counts = evaluate(prepared, tree_model)
@@ -255,7 +276,8 @@ def run_job(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame | No
 def run_search(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame, test: DataFrame,
                labels: dict[str, list[str]] | None = None, parallelism: int = 4) -> tuple[SearchResult, int]:
     """Cross-validate every candidate of a run; returns the scores and the training row count."""
-    prepared = prepare_run(spark, cfg, train, test, labels)
+    concurrent = min(parallelism, len(cfg.grid()) * cfg.num_folds)
+    prepared = prepare_run(spark, cfg, train, test, labels, concurrent_fits=concurrent)
     try:
         result = search(prepared, parallelism)
         n_training = prepared.training.count()
