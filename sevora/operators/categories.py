@@ -218,12 +218,45 @@ def invalid_code_guard(columns: Sequence[str], sizes: dict[str, int], handle_inv
     return cols, (bad if handle_invalid == "skip" else None)
 
 
-def category_encoding(df: DataFrame, vocabulary: DataFrame, handle_invalid: str = "error") -> DataFrame:
-    """(id, idx): the vocabulary index of every categorical code of each row."""
+def lookup_and_join_columns(vocabulary: DataFrame, columns: Sequence[str], budget: int = MAX_VOCABULARY_ENTRIES
+                            ) -> tuple[list[str], list[str], dict[str, int]]:
+    """Split columns into those encoded by an in-task lookup and those encoded by a join.
+
+    Columns are taken smallest vocabulary first while the codes taken to the
+    driver stay within ``budget``; larger vocabularies are joined instead.
+    Only one count per column leaves the cluster to decide this.
+    """
+    counts = {r["column"]: int(r["n"]) for r in vocabulary.where(F.col("column").isin(list(columns)))
+              .groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = {c: counts.get(c, 0) for c in columns}
+    lookup, joined, used = [], [], 0
+    for c in sorted(columns, key=lambda c: (sizes[c], c)):
+        if used + sizes[c] <= budget:
+            lookup.append(c)
+            used += sizes[c]
+        else:
+            joined.append(c)
+    order = {c: i for i, c in enumerate(columns)}
+    return sorted(lookup, key=order.get), sorted(joined, key=order.get), sizes
+
+
+def category_encoding(df: DataFrame, vocabulary: DataFrame, handle_invalid: str = "error",
+                      lookup_budget: int = MAX_VOCABULARY_ENTRIES) -> DataFrame:
+    """(id, idx): the vocabulary index of every categorical code of each row.
+
+    Small vocabularies are looked up inside each task; a column whose
+    vocabulary does not fit the lookup budget is encoded by an equi-join with
+    its (column, value, idx) rows, where adaptive execution splits hot codes.
+    """
     cats = categorical_columns(df.columns)
-    labels = vocabulary_labels(vocabulary, cats)
-    sizes = {c: len(v) for c, v in labels.items()}
-    encoded = encode(df.select(KEY, *cats), labels, cats, "keep")
+    lookup, joined, sizes = lookup_and_join_columns(vocabulary, cats, lookup_budget)
+    labels = vocabulary_labels(vocabulary, lookup, lookup_budget)
+    encoded = encode(df.select(KEY, *cats), labels, lookup, "keep")
+    for c in joined:
+        codes = vocabulary.where(F.col("column") == F.lit(c)).select(
+            F.col("value").alias(c), F.col("idx").cast("double").alias(encoded_name(c)))
+        encoded = encoded.join(codes, c, "left").withColumn(
+            encoded_name(c), F.coalesce(F.col(encoded_name(c)), F.lit(float(sizes[c]))))
     idx_cols, skip = invalid_code_guard(cats, sizes, handle_invalid)
     if skip is not None:
         encoded = encoded.where(~skip)

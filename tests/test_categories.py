@@ -63,3 +63,16 @@ def test_loss_profile_shares(spark):
     assert sum(r.share for r in prof) == pytest.approx(1.0)
     by = {r.value: r for r in prof}
     assert by["a"].n == 1 and by["A"].mean_loss == pytest.approx(15.0)
+
+
+def test_encoding_by_join_matches_lookup(spark):
+    train, test = odd_tables(spark)
+    vocab = categories.category_vocabulary(train, test)
+    for mode in ("keep", "skip"):
+        by_lookup = sorted(tuple(r) for r in categories.category_encoding(train, vocab, mode).collect())
+        by_join = sorted(tuple(r) for r in categories.category_encoding(train, vocab, mode, lookup_budget=2).collect())
+        assert by_lookup == by_join
+    lookup, joined, sizes = categories.lookup_and_join_columns(vocab, ["cat1", "cat2", "cat3"], 3)
+    assert lookup == ["cat1"] and joined == ["cat2", "cat3"] and sizes["cat2"] == 2
+    with pytest.raises(Exception, match="cat2"):
+        categories.category_encoding(test, vocab.where("value <> 'Z'"), "error", lookup_budget=0).collect()
