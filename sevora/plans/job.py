@@ -29,7 +29,9 @@ from pyspark.sql import types as T
 
 from sevora.functions import keyed
 from sevora.functions.metrics import METRIC_NAMES, metric_aggregates, metric_columns
-from sevora.functions.roles import KEY, LABEL, TARGET, categorical_columns, check_numeric_types
+from sevora.functions.roles import (
+    KEY, LABEL, TARGET, categorical_columns, check_numeric_types, feature_source_columns,
+)
 from sevora.operators import categories, sampling
 from sevora.operators.features import split_usable
 from sevora.operators.rows import one_row_per_key
@@ -90,6 +92,15 @@ class PreparedRun:
         self.labelled.unpersist()
 
 
+def smallest_fit(prepared: DataFrame, k: int) -> int:
+    """Fewest training rows any fit sees: the k-fold fits and the final refit."""
+    sizes = {int(r["fold"]): int(r["n"]) for r in prepared.where(F.col("split") == sampling.TRAINING)
+             .groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(sizes.values())
+    fits = [total - sizes.get(f, 0) for f in range(k)] + [total]
+    return max(2, min(n for n in fits if n > 0)) if total > 0 else 2
+
+
 def prepare_run(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame, test: DataFrame,
                 labels: dict[str, list[str]] | None = None, concurrent_fits: int = 1) -> PreparedRun:
     """Distinct usable labelled rows, sampled, split, folded, encoded and cached.
@@ -101,8 +112,9 @@ def prepare_run(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame,
     if labels is None:
         labels = shared_labels(train, test)
     min_bins = min(cfg.max_bins) if cfg.max_bins else 32
-    encoding = build_encoding(train.columns, labels, cfg.excluded, min_bins)
-    required = [KEY, TARGET, *encoding.columns]
+    columns = feature_source_columns(train.columns, cfg.excluded)
+    required = [KEY, TARGET, *columns]
+    input_rows = train.count()
     # Keyed sampling commutes with de-duplication (copies share their id), so
     # sampling first shrinks what the de-duplicating shuffle has to move.
     rows = one_row_per_key(sampling.bernoulli_sample(train.select(*required), cfg.train_sample, seed))
@@ -112,13 +124,20 @@ def prepare_run(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame,
         .withColumn("fold", keyed.keyed_fold(KEY, cfg.num_folds, seed))
         .withColumn(LABEL, F.col(TARGET).cast("double"))
     )
+    # A tree caps its bins at the number of rows it is fitted on, so for tiny
+    # samples the categorical limit is the smallest fit; estimated from the
+    # input size and counted exactly only when it could matter.
+    expected_fit = input_rows * cfg.train_sample * 0.7 * (cfg.num_folds - 1) / cfg.num_folds
+    if expected_fit < 10 * min_bins:
+        min_bins = min(min_bins, smallest_fit(prepared, cfg.num_folds))
+    encoding = build_encoding(train.columns, labels, cfg.excluded, min_bins)
     encoded = encoding.transformer().transform(prepared).select(KEY, "split", "fold", LABEL, "features")
     # Spread the encoded rows by id over partitions sized by volume (the fits
     # scan them many times; the input row count is a cheap metadata-bound
     # count), and sort each partition by id: the forest's
     # per-partition resampling depends on row order, which a shuffle alone
     # leaves to the order in which map outputs arrive.
-    partitions = training_partitions(train.count(), cfg.train_sample, spark.sparkContext.defaultParallelism,
+    partitions = training_partitions(input_rows, cfg.train_sample, spark.sparkContext.defaultParallelism,
                                      concurrent_fits)
     cached = encoded.repartition(partitions, KEY).sortWithinPartitions(KEY).persist(StorageLevel.MEMORY_AND_DISK)
     aside = aside.select(F.lit("claims_train").alias("source"), KEY, "reason")
