@@ -170,3 +170,19 @@ def test_job_reads_csv_inputs_named_by_uri(spark, scratch):
     back = spark.read.option("header", "true").csv(f"{scratch}/out")
     assert back.columns == ["id", "loss"] and back.count() == 40
     result.release()
+
+
+def test_empty_folds_get_no_score(spark):
+    from sevora.plans.tuning import cross_validate
+
+    # Made-up tiny training set: four rows over six folds leaves some folds empty.
+    rows = [(i, i % 6 if i < 2 else 3, 100.0 * (i + 1), float(i)) for i in range(4)]
+    df = spark.createDataFrame(rows, "id long, fold int, label double, x double")
+    from pyspark.ml.feature import VectorAssembler
+    data = VectorAssembler(inputCols=["x"], outputCol="features").transform(df).cache()
+    res = cross_validate(data, 1, "forest", [dict(num_trees=1, max_depth=2, max_bins=32)], 6, 1)
+    by_fold = {s[2]: s for s in res.fold_scores}
+    assert by_fold[2][4] == 0 and by_fold[2][5] is None
+    assert by_fold[0][5] is not None and by_fold[0][3] + by_fold[0][4] == 4
+    scored = [s[5] for s in res.fold_scores if s[5] is not None]
+    assert res.avg_rmse[0] == pytest.approx(sum(scored) / len(scored))
