@@ -275,3 +275,18 @@ n AS (SELECT run_id, num_folds, CAST(coalesce(len(num_trees), 1) * coalesce(len(
              * coalesce(len(max_bins), 1) AS INTEGER) AS n_candidates FROM v)
 SELECT run_id, n_candidates, num_folds, CAST(num_folds * n_candidates + 1 AS INTEGER) AS n_fits FROM n
 """
+
+FEATURE_COLUMNS_SQL = """
+WITH cols AS (
+  SELECT column_name AS source_column, ordinal_position AS pos FROM information_schema.columns
+  WHERE table_name = 'claims_train' AND column_name NOT IN ('id', 'loss')),
+runs AS (
+  SELECT run_id, coalesce(excluded, ['cat109', 'cat110', 'cat112', 'cat113', 'cat116']) AS excluded
+  FROM job_settings)
+SELECT run_id,
+       CAST(row_number() OVER (PARTITION BY run_id ORDER BY pos) - 1 AS INTEGER) AS position,
+       source_column,
+       CASE WHEN starts_with(source_column, 'cat') THEN 'idx_' || source_column ELSE source_column END AS feature,
+       CASE WHEN starts_with(source_column, 'cat') THEN 'categorical' ELSE 'numeric' END AS kind
+FROM runs JOIN cols ON NOT list_contains(runs.excluded, cols.source_column)
+"""
