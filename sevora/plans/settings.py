@@ -290,3 +290,22 @@ SELECT run_id,
        CASE WHEN starts_with(source_column, 'cat') THEN 'categorical' ELSE 'numeric' END AS kind
 FROM runs JOIN cols ON NOT list_contains(runs.excluded, cols.source_column)
 """
+
+def _union_codes_sql() -> str:
+    cats = [f"cat{i}" for i in range(1, 117)]
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS col, {c} AS value FROM claims_train UNION ALL SELECT '{c}', {c} FROM claims_test"
+        for c in cats)
+
+
+HIGH_CARDINALITY_COLUMNS_SQL = f"""
+WITH n AS (SELECT col, count(DISTINCT value) AS n_values FROM ({_union_codes_sql()}) AS u GROUP BY col),
+runs AS (
+  SELECT run_id,
+         CAST(CASE WHEN lower(trim(estimator)) = 'boosting' OR max_bins IS NULL OR len(max_bins) = 0 THEN 32
+                   ELSE list_min(max_bins) END AS INTEGER) AS max_bins,
+         coalesce(excluded, ['cat109', 'cat110', 'cat112', 'cat113', 'cat116']) AS excluded
+  FROM job_settings)
+SELECT run_id, col AS "column", n_values, max_bins
+FROM runs JOIN n ON NOT list_contains(runs.excluded, n.col) AND n.n_values > runs.max_bins
+"""
