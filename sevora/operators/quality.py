@@ -245,3 +245,26 @@ CLAIMS_QUARANTINE_SQL = (
     "SELECT DISTINCT * FROM (" + _quarantine_sql("claims_train", TRAIN_SOURCE, True)
     + " UNION ALL " + _quarantine_sql("claims_test", TEST_SOURCE, False) + ") AS q"
 )
+
+CLAIMS_SCHEMA_CHECK_SQL = """
+WITH c AS (
+  SELECT table_name AS source, CAST(ordinal_position - 1 AS INTEGER) AS position, column_name AS "column",
+         CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+                        WHEN 'VARCHAR' THEN 'string' ELSE lower(data_type) END AS data_type
+  FROM information_schema.columns WHERE table_name IN ('claims_train', 'claims_test')),
+r AS (
+  SELECT *, CASE WHEN "column" = 'id' THEN 'id' WHEN "column" IN ('loss', 'label') THEN 'label'
+                 WHEN starts_with("column", 'cat') AND "column" IN ('cat109', 'cat110', 'cat112', 'cat113', 'cat116')
+                   THEN 'excluded'
+                 WHEN starts_with("column", 'cat') THEN 'categorical' ELSE 'numeric' END AS role
+  FROM c)
+SELECT source, position, "column", role, data_type,
+       CASE WHEN role = 'numeric' AND data_type = 'string' THEN 'string_not_categorical'
+            WHEN source = 'claims_test' AND "column" NOT IN (SELECT "column" FROM r WHERE source = 'claims_train')
+              THEN 'extra_in_test' END AS problem
+FROM r
+UNION ALL
+SELECT 'claims_test', NULL, "column", role, NULL, 'missing_in_test' FROM r
+WHERE source = 'claims_train' AND "column" <> 'loss'
+  AND "column" NOT IN (SELECT "column" FROM r WHERE source = 'claims_test')
+"""
