@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from sevora.llm.files import read_file, write_file
 from sevora.llm.tables import materialize
-from sevora.llm.words import hash_ranges, text_bytes
+from sevora.llm.words import gather, hash_ranges, text_bytes
 from sevora.sources.tables import new_work_dir, read_table
 
 END_ID = 0
@@ -49,11 +49,6 @@ MARK = np.zeros(256, bool)
 MARK[np.frombuffer(string.punctuation.replace("|", "").encode(), np.uint8)] = True
 
 
-def _gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Positions of all ranges, one range after the other."""
-    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-
-
 class PieceTokenizer:
     """Tokenizes many texts by encoding each distinct piece once.
 
@@ -84,7 +79,7 @@ class PieceTokenizer:
             VISIBLE[data[ends - 1]] | (data[np.maximum(ends - 2, 0)] == LATIN))
         order = np.concatenate([np.flatnonzero(regular), np.flatnonzero(~regular)])
         hashes, starts, ends, many = hashes[order], starts[order], ends[order], int(regular.sum())
-        joined = data[_gather(starts[:many], ends[:many] - starts[:many])].tobytes().decode("utf-8", "replace")
+        joined = data[gather(starts[:many], ends[:many] - starts[:many])].tobytes().decode("utf-8", "replace")
         ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, np.uint32)
         last = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum(ends[:many] - starts[:many])) + 1
         single = [x.ids for x in self.tokenizer.encode_batch(
@@ -126,7 +121,7 @@ class PieceTokenizer:
         ids = np.full(sizes.sum(), END_ID, np.uint32)
         kept = np.ones(len(ids), bool)
         kept[np.cumsum(sizes) - 1] = False
-        ids[kept] = self.store[_gather(self.place[known], counts)]
+        ids[kept] = self.store[gather(self.place[known], counts)]
         return ids, sizes
 
 

@@ -46,6 +46,17 @@ def _powers(base: int, n: int) -> np.ndarray:
     return _power_table(base, 1 << max(22, int(n).bit_length()))
 
 
+def gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Positions of all ranges, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; faster than ``np.unique`` on many hashes."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range of ``data``, the same wherever the bytes stand."""
     sums = np.zeros(len(data) + 1, np.uint64)
