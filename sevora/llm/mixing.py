@@ -127,3 +127,17 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return (pieces.groupBy("doc_id")
             .agg(F.max("size").alias("size"), F.max("source_size").alias("source_size"), F.max("target").alias("target"),
                  F.coalesce(F.sum(F.col("end_word") - F.col("first_word")), F.lit(0)).alias("taken")))
+
+
+def mixed_texts(documents: DataFrame, **settings) -> DataFrame:
+    """The documents as the mix takes them: a row for each pass in which words of one are taken.
+
+    A document taken in part keeps those words, joined by blanks; ``n_chars`` follows the text.
+    """
+    taken = (mix_sources(documents, **settings).where("slot is not null").groupBy("doc_id", "repeat")
+             .agg(F.min("first_word").alias("_first"), F.max("end_word").alias("_end"), F.max("size").alias("_size")))
+    part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), (F.col("_first") + 1).cast("int"),
+                                (F.col("_end") - F.col("_first")).cast("int")), " ")
+    whole = F.col("_end") - F.col("_first") == F.col("_size")
+    return (documents.join(taken, "doc_id").withColumn("text", F.when(whole, F.col("text")).otherwise(part))
+            .withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns))

@@ -3,7 +3,7 @@
 Items (runs of words) are far more numerous than documents, so no row is made for a
 single item. Every block sends each other party one sorted array of its distinct
 hashes per hash range; the task that holds a range compares the arrays of all blocks
-and answers with a byte per item, in the order in which it came. The block computes
+and answers with a number per item, in the order in which it came. The block computes
 the same arrays again and reads the answers beside them.
 """
 
@@ -38,36 +38,48 @@ def from_planes(content: bytes, width: int) -> np.ndarray:
     return whole.view(">u8").ravel().astype(np.uint64)
 
 
-def with_recurrence(blocked: DataFrame, blocks: int, items: Callable[[pa.Table], np.ndarray], width: int,
+def numbers_to_planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers byte by byte; small ones leave runs of zeros, which compress to nothing."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def numbers_from_planes(content: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(content, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def with_recurrence(blocked: DataFrame, blocks: int, items: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], width: int,
                     answer: Callable[[np.ndarray, np.ndarray], np.ndarray],
                     finish: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], schema: str) -> DataFrame:
     """Apply ``finish(documents, hashes, answers)`` to every block of ``blocked`` (column ``block``).
 
-    ``items`` gives a block's distinct hashes in order, of ``width`` bytes. ``answer(hashes, blocks)``
-    gets the hashes of one range from all blocks, in block order, and returns a byte for each.
+    ``items`` gives a block's distinct hashes in order, of ``width`` bytes, and a number for each.
+    ``answer(hashes, numbers)`` gets those of one range from all blocks, in block order, and returns
+    a number for each.
     """
     def send(table: pa.Table) -> pa.Table:
-        hashes = items(table)
+        hashes, numbers = items(table)
         # Ranges are equal shares of the hash values, so they stay in order.
         part = ((hashes >> np.uint64(8 * width - 32)) * np.uint64(blocks)) >> np.uint64(32)
         parts, first = np.unique(part, return_index=True)
         return pa.table({"part": pa.array(parts.astype(np.int32)), "block": pa.array(np.full(len(parts), table.column("block")[0].as_py(), np.int32)),
-                         "hashes": pa.array([to_planes(x, width) for x in np.split(hashes, first[1:])] if len(parts) else [], pa.binary())})
+                         "hashes": pa.array([to_planes(x, width) for x in np.split(hashes, first[1:])] if len(parts) else [], pa.binary()),
+                         "numbers": pa.array([numbers_to_planes(x) for x in np.split(numbers, first[1:])] if len(parts) else [], pa.binary())})
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
         hashes = [from_planes(x, width) for x in table.column("hashes").to_pylist()]
         sizes = np.array([len(x) for x in hashes])
-        found = answer(np.concatenate(hashes), np.repeat(table.column("block").to_numpy(), sizes)).astype(np.uint8)
+        numbers = np.concatenate([numbers_from_planes(x) for x in table.column("numbers").to_pylist()])
+        found = answer(np.concatenate(hashes), numbers)
         return pa.table({"part": table.column("part"), "block": table.column("block"),
-                         "answers": pa.array([x.tobytes() for x in np.split(found, np.cumsum(sizes)[:-1])], pa.binary())})
+                         "answers": pa.array([numbers_to_planes(x) for x in np.split(found, np.cumsum(sizes)[:-1])], pa.binary())})
 
     def receive(documents: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(documents):
             return pa.table({})
         answers = answers.sort_by("part").column("answers").to_pylist()
-        return finish(documents, items(documents), np.frombuffer(b"".join(answers), np.uint8))
+        return finish(documents, items(documents)[0], np.concatenate([np.zeros(0, np.uint32), *map(numbers_from_planes, answers)]))
 
-    answers = (blocked.groupBy("block").applyInArrow(send, "part int, block int, hashes binary")
+    answers = (blocked.groupBy("block").applyInArrow(send, "part int, block int, hashes binary, numbers binary")
                .groupBy("part").applyInArrow(compare, "part int, block int, answers binary"))
     return blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(receive, schema)

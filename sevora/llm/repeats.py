@@ -46,11 +46,12 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     blocks = block_count(documents)
     blocked = in_id_order(documents.select("doc_id", "text"), blocks)
 
-    def items(table: pa.Table) -> np.ndarray:
-        return distinct(np.concatenate([np.zeros(0, np.uint64)] + [
+    def items(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        hashes = distinct(np.concatenate([np.zeros(0, np.uint64)] + [
             windows(words, length)[0] for _, _, words in word_slices(table.column("text"))]))
+        return hashes, np.zeros(len(hashes), np.uint32)
 
-    def seen_before(hashes: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    def seen_before(hashes: np.ndarray, _: np.ndarray) -> np.ndarray:
         first = np.zeros(len(hashes), bool)
         first[np.unique(hashes, return_index=True)[1]] = True
         return ~first

@@ -7,6 +7,7 @@ its bytes alone.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -18,6 +19,9 @@ SEPARATORS = np.zeros(256, bool)
 SEPARATORS[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
+#: Lower case, with a blank for each mark.
+PLAIN = LOWER.copy()
+PLAIN[np.frombuffer(string.punctuation.encode(), np.uint8)] = 0x20
 #: Bytes of text worked on at a time; the arrays for one slice take about 30 times as much.
 SLICE_BYTES = 2 << 20
 
@@ -86,12 +90,12 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool) -> Words:
-    """Words of the texts that ``offsets`` mark in ``data``."""
+def split_words(data: np.ndarray, offsets: np.ndarray, fold: np.ndarray | None) -> Words:
+    """Words of the texts that ``offsets`` mark in ``data``, after replacing bytes by the table ``fold``."""
     data = data[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    if lower:
-        data = LOWER[data]
+    if fold is not None:
+        data = fold[data]
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = ~SEPARATORS[data]
     edge = np.zeros(len(data) + 1, bool)
@@ -108,13 +112,13 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool) -> Words:
     return Words(data, hashes, starts, ends, rows, firsts)
 
 
-def word_slices(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[tuple[int, int, Words]]:
+def word_slices(column: pa.Array | pa.ChunkedArray, fold: np.ndarray | None = None) -> Iterator[tuple[int, int, Words]]:
     """``first row, end row, words`` for runs of whole texts of about ``SLICE_BYTES`` each."""
     data, offsets = text_bytes(column)
     start, rows = 0, len(offsets) - 1
     while start < rows:
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1)
-        yield start, end, split_words(data, offsets[start:end + 1], lower)
+        yield start, end, split_words(data, offsets[start:end + 1], fold)
         start = end
 
 
