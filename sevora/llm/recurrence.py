@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: UTF-8 bytes of text that a task holds at a time.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 10 << 20
 
 
 def block_count(documents: DataFrame) -> int:

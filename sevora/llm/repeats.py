@@ -58,18 +58,23 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def finish(table: pa.Table, hashes: np.ndarray, earlier: np.ndarray) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
-        parts = [(start, end, words, *windows(words, length)) for start, end, words in word_slices(table.column("text"))]
+        every, owners = [], []
+        for start, end, words in word_slices(table.column("text")):
+            found, at = windows(words, length)
+            every.append(found)
+            owners.append(ids[start:end][words.rows[at]])
         # One sort brings equal suffixes of the block together: each group is a node, with its smallest id.
-        every = np.concatenate([found for *_, found, _ in parts])
-        owners = np.concatenate([ids[start:end][words.rows[at]] for start, end, words, _, at in parts])
+        every, owners = np.concatenate(every), np.concatenate(owners)
         order = np.argsort(every)
         new = np.concatenate([[True], np.diff(every[order]) != 0])[:len(every)]
         smallest = np.minimum.reduceat(owners[order], np.flatnonzero(new)) if len(every) else owners
-        node = np.zeros(len(every), np.int64)
-        node[order] = np.cumsum(new) - 1
-        again = (earlier[node] > 0) | (owners > smallest[node])
+        node = np.cumsum(new) - 1
+        again = np.zeros(len(every), bool)
+        again[order] = (earlier[node] > 0) | (owners[order] > smallest[node])
+        del every, owners, order, node, smallest
         kept, counts, removed, repeats, done = [], [], [], [], 0
-        for start, end, words, found, at in parts:
+        for start, end, words in word_slices(table.column("text")):
+            at = windows(words, length)[1]
             repeated = at[again[done:done + len(at)]]
             done += len(at)
             change = np.zeros(len(words.hashes) + 1, np.int64)
