@@ -23,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sevora.llm.words import text_bytes
@@ -163,9 +163,10 @@ def train_trees(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, d
     Contexts are kept if their count is above that of the ``max_contexts``-th, so a kept
     context's beginnings and endings are kept too.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = (labelled.where("lang is not null and text is not null").select("lang", "text")
-              .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= sample_documents))
+    texts = labelled.where("lang is not null and text is not null").select("lang", "text")
+    chance = texts.groupBy("lang").agg((sample_documents / F.approx_count_distinct("text")).alias("chance"))
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    sample = texts.join(chance, "lang").where(drawn < F.col("chance")).select("lang", "text").distinct()
     counts = count_contexts(sample, depth).persist()
     by_context = counts.where("length > 1").groupBy("length", F.shiftright("gram", 8).alias("context")).agg(F.sum("n").alias("seen"))
     edge = by_context.orderBy(F.desc("seen")).select("seen").offset(max_contexts).limit(1).collect()
