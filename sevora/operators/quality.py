@@ -98,7 +98,7 @@ def claims_schema_check(spark: SparkSession, train: DataFrame, test: DataFrame)
     te_names = set(test.columns)
     rows = _schema_rows(TRAIN_SOURCE, train.schema, None) + _schema_rows(TEST_SOURCE, test.schema, tr_names)
     for c in train.columns:
-        if c not in (TARGET,) and c not in te_names:
+        if c not in (TARGET, KEY) and c not in te_names:
             rows.append((TEST_SOURCE, None, c, column_role(c), None, "missing_in_test"))
     for source, names in ((TRAIN_SOURCE, tr_names), (TEST_SOURCE, te_names)):
         if KEY not in names:
@@ -109,7 +109,9 @@ def claims_schema_check(spark: SparkSession, train: DataFrame, test: DataFrame)
 
 
 def _row_hashes(df: DataFrame) -> list[Column]:
+    # Spark's hashes skip nulls, so where they stand is hashed too.
     cols = [F.col(c) for c in df.columns]
+    cols.append(F.array(*[c.isNull() for c in cols]))
     return [F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2")]
 
 

@@ -55,7 +55,7 @@ def baseline_metrics(scored: DataFrame) -> DataFrame:
     """
     rows = distinct_pairs(scored).where(F.col("prediction").isNotNull())
     base = rows.where(F.col("split") == "train").groupBy("run_id").agg(F.avg("label").alias("baseline"))
-    joined = rows.join(base, "run_id", "inner")
+    joined = rows.join(base, "run_id", "left")  # a run without training rows has no baseline
     y, b, p = F.col("label"), F.col("baseline"), F.col("prediction")
     agg = joined.groupBy("run_id", "split").agg(
         F.first("baseline").alias("baseline"),
@@ -143,7 +143,7 @@ b AS (SELECT run_id, avg(label) AS baseline FROM r WHERE split = 'train' GROUP B
 SELECT r.run_id, r.split, any_value(b.baseline) AS baseline, avg((label - baseline) ^ 2) AS mse,
        sqrt(avg((label - baseline) ^ 2)) AS rmse, avg(abs(label - baseline)) AS mae,
        sqrt(avg((label - prediction) ^ 2)) AS model_rmse
-FROM r JOIN b ON r.run_id = b.run_id GROUP BY r.run_id, r.split
+FROM r LEFT JOIN b ON r.run_id = b.run_id GROUP BY r.run_id, r.split
 """
 
 SPLIT_COUNTS_SQL = """
