@@ -362,6 +362,8 @@ def search_table(spark: SparkSession, data_dir: str, run_ids: list[int] | None =
 
 
 def cv_fold_scores(spark: SparkSession, data_dir: str, run_ids: list[int] | None = None) -> DataFrame:
+    """Fold scores of the named runs, or of the first valid forest run."""
+    run_ids = run_ids or [_default_run(spark, data_dir, run_cfg.FOREST, None).run_id]
     return search_table(spark, data_dir, run_ids).select(*FOLD_SCORES_SCHEMA.fieldNames())
 
 

@@ -254,25 +254,23 @@ def evaluate(prepared: PreparedRun, tree_model) -> tuple[DataFrame, dict, dict]:
 
 
 def run_job(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame | None = None,
-            test: DataFrame | None = None, parallelism: int = 4, search_single: bool = False,
+            test: DataFrame | None = None, parallelism: int = 4,
             write_output: bool = True, metric: str = "rmse") -> RunResult:
     """Run one tuning job end to end.
 
-    Inputs default to the headed CSV files named by the settings. A grid of
-    one candidate needs no search to pick it; ``search_single`` runs the
-    folds anyway when their scores are wanted. Candidates are compared by
-    mean fold RMSE unless ``metric`` names mse or mae.
+    Inputs default to the headed CSV files named by the settings. Every
+    candidate is scored on every fold, a single one too. Candidates are
+    compared by mean fold RMSE unless ``metric`` names mse or mae.
     """
     if train is None:
         train = read_claims_uri(spark, cfg.train_input)
     if test is None:
         test = read_claims_uri(spark, cfg.test_input)
     grid = cfg.grid()
-    searching = len(grid) > 1 or search_single
-    concurrent = min(parallelism, len(grid) * cfg.num_folds) if searching else 1
+    concurrent = min(parallelism, len(grid) * cfg.num_folds)
     prepared = prepare_run(spark, cfg, train, test, concurrent_fits=concurrent)
-    result_search = search(prepared, parallelism, metric) if searching else None
-    best = grid[result_search.best] if result_search else grid[0]
+    result_search = search(prepared, parallelism, metric)
+    best = grid[result_search.best]
     tree_model = fit_best(prepared, best)
     scored, metrics, counts = evaluate(prepared, tree_model)
     model = full_model(prepared.encoding, tree_model)
