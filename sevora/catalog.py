@@ -11,10 +11,6 @@ run id is given they take the first valid run of the matching estimator.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,9 +21,8 @@ from sevora.operators.rows import one_row_per_key
 from sevora.plans import job, models
 from sevora.plans import settings as run_cfg
 from sevora.plans.tuning import FOLD_SCORES_SCHEMA, GRID_SCORES_SCHEMA
-from sevora import __version__
 from sevora.session import use_wide_table_settings
-from sevora.sources.tables import new_work_dir, read_table, shared_dir
+from sevora.sources.tables import new_work_dir, read_table
 from sevora.streaming import claims_streams
 
 
@@ -310,55 +305,20 @@ def boosting_predictions(spark: SparkSession, data_dir: str, max_iter: int = 30,
     return _fit_on_vectors(spark, data_dir, run_cfg.BOOSTING, dict(max_iter=max_iter, max_depth=max_depth), seed)
 
 
-def _inputs_signature(data_dir: str) -> str | None:
-    """Identity of the input files (name, size, modification time), if they are local."""
-    parts = []
-    for name in ("claims_train", "claims_test", "job_settings"):
-        path = os.path.join(data_dir.replace("file://", ""), f"{name}.parquet")
-        if not os.path.exists(path):
-            return None
-        st = os.stat(path)
-        parts.append(f"{os.path.abspath(path)}:{st.st_size}:{st.st_mtime_ns}")
-    return "|".join(parts)
-
-
-def _compute_fold_scores(spark: SparkSession, data_dir: str, ids: list[int]) -> list[tuple]:
-    settings = read_table(spark, data_dir, "job_settings")
-    train, test = _claims(spark, data_dir)
-    labels = job.shared_labels(train, test)
-    rows = []
-    for rid in ids:
-        cfg = run_cfg.run_settings(settings, rid)
-        result, n_training = job.run_search(spark, cfg, train, test, labels, parallelism=8)
-        rows.extend((*r, n_training) for r in result.fold_scores)
-    return rows
-
-
 SEARCH_TABLE_SCHEMA = T.StructType([*FOLD_SCORES_SCHEMA.fields, T.StructField("n_training", T.LongType())])
 
 
 def search_table(spark: SparkSession, data_dir: str, run_ids: list[int] | None = None) -> DataFrame:
-    """Fold scores of every candidate of the runs' searches, as a table in the shared folder.
-
-    The search is the expensive step behind fold scores, grid scores and the
-    winner; its result is written once per set of input files and runs and
-    read back by each of those reports.
-    """
+    """Fold scores of every candidate of the runs' searches (all valid runs by default)."""
     settings = read_table(spark, data_dir, "job_settings")
     ids = run_ids if run_ids is not None else run_cfg.valid_run_ids(settings)
-    signature = _inputs_signature(data_dir)
-    if signature is None:
-        return spark.createDataFrame(_compute_fold_scores(spark, data_dir, ids), SEARCH_TABLE_SCHEMA)
-    digest = hashlib.sha256(f"{signature}|{ids}|{__version__}".encode()).hexdigest()[:24]
-    path = f"{shared_dir(spark).rstrip('/')}/search-{digest}"
-    try:
-        return spark.read.schema(SEARCH_TABLE_SCHEMA).parquet(path)
-    except AnalysisException:
-        rows = _compute_fold_scores(spark, data_dir, ids)
-        # The folder is this job's own (named by the digest): an attempt that died
-        # before committing is simply replaced.
-        spark.createDataFrame(rows, SEARCH_TABLE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
-        return spark.read.schema(SEARCH_TABLE_SCHEMA).parquet(path)
+    found = job.run_searches(spark, [run_cfg.run_settings(settings, i) for i in ids], *_claims(spark, data_dir))
+    return spark.createDataFrame([(*row, n) for result, n in found for row in result.fold_scores], SEARCH_TABLE_SCHEMA)
+
+
+def _grid_scores(spark: SparkSession, data_dir: str, folds: DataFrame) -> DataFrame:
+    means = folds.groupBy("run_id", "candidate").agg(F.avg("rmse").alias("avg_rmse"), F.max("n_training").alias("n_training"))
+    return run_cfg.param_grid(read_table(spark, data_dir, "job_settings")).join(means, ["run_id", "candidate"])
 
 
 def cv_fold_scores(spark: SparkSession, data_dir: str, run_ids: list[int] | None = None) -> DataFrame:
@@ -369,20 +329,15 @@ def cv_fold_scores(spark: SparkSession, data_dir: str, run_ids: list[int] | None
 
 def cv_grid_scores(spark: SparkSession, data_dir: str, run_ids: list[int] | None = None) -> DataFrame:
     """Mean fold RMSE of every candidate, beside its parameters from the run's grid."""
-    folds = search_table(spark, data_dir, run_ids)
-    means = folds.groupBy("run_id", "candidate").agg(F.avg("rmse").alias("avg_rmse"))
-    grid = run_cfg.param_grid(read_table(spark, data_dir, "job_settings"))
-    return grid.join(means, ["run_id", "candidate"], "inner").select(*GRID_SCORES_SCHEMA.fieldNames())
+    return _grid_scores(spark, data_dir, search_table(spark, data_dir, run_ids)).select(*GRID_SCORES_SCHEMA.fieldNames())
 
 
 def cv_best_params(spark: SparkSession, data_dir: str, run_ids: list[int] | None = None) -> DataFrame:
     """Winning candidate per run (smallest mean RMSE, ties to the smaller number)."""
-    scores = cv_grid_scores(spark, data_dir, run_ids)
-    n_training = search_table(spark, data_dir, run_ids).groupBy("run_id").agg(
-        F.max("n_training").alias("n_training"))
-    w = Window.partitionBy("run_id").orderBy(F.col("avg_rmse").asc(), F.col("candidate").asc())
-    best = scores.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-    return best.join(n_training, "run_id", "inner")
+    scores = _grid_scores(spark, data_dir, search_table(spark, data_dir, run_ids))
+    w = Window.partitionBy("run_id").orderBy(F.col("avg_rmse").asc_nulls_last(), F.col("candidate").asc())
+    return (scores.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+            .select(*GRID_SCORES_SCHEMA.fieldNames(), "n_training"))
 
 
 # Streams -----------------------------------------------------------------------

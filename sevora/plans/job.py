@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import Executor, ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -26,6 +27,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.util import inheritable_thread_target
 
 from sevora.functions import keyed
 from sevora.functions.metrics import METRIC_NAMES, metric_aggregates, metric_columns
@@ -48,26 +50,17 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-# Cached training rows per partition: about 100 MB of assembled feature vectors.
-TRAINING_ROWS_PER_PARTITION = 100_000
-# Below this many rows per partition a scan costs more in task overhead than in work.
-MIN_ROWS_PER_PARTITION = 25_000
+# Cached training rows per partition: about 50 MB of assembled feature vectors.
+TRAINING_ROWS_PER_PARTITION = 50_000
 
 
-def training_partitions(input_rows: int, fraction: float, cores: int, concurrent_fits: int = 1,
-                        rows_per_partition: int = TRAINING_ROWS_PER_PARTITION) -> int:
-    """Partitions for the cached training rows, sized by data volume.
+def training_partitions(input_rows: int, fraction: float) -> int:
+    """Partitions for the cached training rows.
 
-    Every model fit scans these rows once per tree level, paying a task per
-    partition per scan. Large inputs get one partition per
-    ``rows_per_partition`` rows. Small ones are spread just enough to keep
-    the cores busy: over all cores for a lone fit, over fewer when several
-    fits of a search run side by side.
+    Only the number of rows decides. A forest resamples each partition by itself, so the
+    same run gives the same trees on any number of cores and beside any other fits.
     """
-    expected = max(0.0, float(input_rows) * float(fraction))
-    by_volume = math.ceil(expected / rows_per_partition)
-    for_cores = min(math.ceil(cores / max(1, concurrent_fits)), math.ceil(expected / MIN_ROWS_PER_PARTITION))
-    return max(1, by_volume, for_cores)
+    return max(1, math.ceil(float(input_rows) * float(fraction) / TRAINING_ROWS_PER_PARTITION))
 
 
 def shared_labels(train: DataFrame, test: DataFrame) -> dict[str, list[str]]:
@@ -102,11 +95,8 @@ def smallest_fit(prepared: DataFrame, k: int) -> int:
 
 
 def prepare_run(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame, test: DataFrame,
-                labels: dict[str, list[str]] | None = None, concurrent_fits: int = 1) -> PreparedRun:
-    """Distinct usable labelled rows, sampled, split, folded, encoded and cached.
-
-    ``concurrent_fits`` is how many model fits will scan the rows at once.
-    """
+                labels: dict[str, list[str]] | None = None) -> PreparedRun:
+    """Distinct usable labelled rows, sampled, split, folded, encoded and cached."""
     check_numeric_types(train.schema)
     seed = keyed.DEFAULT_SEED if cfg.random_state is None else int(cfg.random_state)
     if labels is None:
@@ -137,8 +127,7 @@ def prepare_run(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame,
     # count), and sort each partition by id: the forest's
     # per-partition resampling depends on row order, which a shuffle alone
     # leaves to the order in which map outputs arrive.
-    partitions = training_partitions(input_rows, cfg.train_sample, spark.sparkContext.defaultParallelism,
-                                     concurrent_fits)
+    partitions = training_partitions(input_rows, cfg.train_sample)
     cached = encoded.repartition(partitions, KEY).sortWithinPartitions(KEY).persist(StorageLevel.MEMORY_AND_DISK)
     aside = aside.select(F.lit("claims_train").alias("source"), KEY, "reason")
     return PreparedRun(settings=cfg, encoding=encoding, labelled=cached, set_aside=aside, seed=seed)
@@ -153,11 +142,11 @@ def test_rows(cfg: run_cfg.RunSettings, encoding: FeatureEncoding, test: DataFra
     return usable, aside.select(F.lit("claims_test").alias("source"), KEY, "reason")
 
 
-def search(prepared: PreparedRun, parallelism: int = 4, metric: str = "rmse") -> SearchResult:
+def search(prepared: PreparedRun, parallelism: int = 4, metric: str = "rmse", pool: Executor | None = None) -> SearchResult:
     require_training_rows(prepared)
     cfg = prepared.settings
     return cross_validate(prepared.training, cfg.run_id, cfg.estimator, cfg.grid(), cfg.num_folds,
-                          prepared.seed, parallelism, metric)
+                          prepared.seed, parallelism, metric, pool=pool)
 
 
 @dataclass
@@ -267,8 +256,7 @@ def run_job(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame | No
     if test is None:
         test = read_claims_uri(spark, cfg.test_input)
     grid = cfg.grid()
-    concurrent = min(parallelism, len(grid) * cfg.num_folds)
-    prepared = prepare_run(spark, cfg, train, test, concurrent_fits=concurrent)
+    prepared = prepare_run(spark, cfg, train, test)
     result_search = search(prepared, parallelism, metric)
     best = grid[result_search.best]
     tree_model = fit_best(prepared, best)
@@ -290,14 +278,24 @@ def run_job(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame | No
     return result
 
 
-def run_search(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame, test: DataFrame,
-               labels: dict[str, list[str]] | None = None, parallelism: int = 4) -> tuple[SearchResult, int]:
-    """Cross-validate every candidate of a run; returns the scores and the training row count."""
-    concurrent = min(parallelism, len(cfg.grid()) * cfg.num_folds)
-    prepared = prepare_run(spark, cfg, train, test, labels, concurrent_fits=concurrent)
-    try:
-        result = search(prepared, parallelism)
-        n_training = prepared.training.count()
-        return result, n_training
-    finally:
-        prepared.release()
+def run_searches(spark: SparkSession, runs: Sequence[run_cfg.RunSettings], train: DataFrame, test: DataFrame,
+                 parallelism: int = 8) -> list[tuple[SearchResult, int]]:
+    """Cross-validate every candidate of several runs; each run's scores and training row count.
+
+    All fits wait in one queue, so a run's last fits never leave the cluster idle. Runs with
+    the most fits are prepared first.
+    """
+    labels = shared_labels(train, test)
+
+    def one(cfg: run_cfg.RunSettings) -> tuple[SearchResult, int]:
+        prepared = prepare_run(spark, cfg, train, test, labels)
+        try:
+            result = search(prepared, pool=fits)
+            return result, prepared.training.count()
+        finally:
+            prepared.release()
+
+    order = sorted(range(len(runs)), key=lambda i: -len(runs[i].grid()) * runs[i].num_folds)
+    with ThreadPoolExecutor(parallelism) as fits, ThreadPoolExecutor(parallelism) as searches:
+        found = list(searches.map(inheritable_thread_target(spark)(one), [runs[i] for i in order]))
+    return [result for _, result in sorted(zip(order, found), key=lambda x: x[0])]

@@ -186,3 +186,29 @@ def test_empty_folds_get_no_score(spark):
     assert by_fold[0][5] is not None and by_fold[0][3] + by_fold[0][4] == 4
     scored = [s[5] for s in res.fold_scores if s[5] is not None]
     assert res.avg_rmse[0] == pytest.approx(sum(scored) / len(scored))
+
+
+def test_short_boosting_runs_score_as_if_fitted_alone(spark):
+    from sevora.operators import sampling
+    from sevora.plans.tuning import cross_validate
+
+    enc = models.build_encoding(["id", "cat1", "cont1", "loss"], {"cat1": ["A", "B", "C"]}, [], 32)
+    data = sampling.kfold_assignment(planted(spark, 200), 2, seed=4).withColumn("label", F.col("loss"))
+    data = enc.transformer().transform(data).coalesce(1).cache()
+    grid = [dict(max_iter=n, max_depth=2) for n in (2, 4)]
+    together = cross_validate(data, 1, "boosting", grid, 2, 4)
+    alone = [cross_validate(data, 1, "boosting", [g], 2, 4).avg_rmse[0] for g in grid]
+    assert together.avg_rmse == pytest.approx(alone)
+    assert alone[0] != pytest.approx(alone[1])
+
+
+def test_searches_in_one_queue_equal_separate_ones(spark):
+    train, test = planted(spark, 300), planted(spark, 20, labelled=False, start=5000)
+    runs = [S.RunSettings(run_id=i, estimator="forest", num_trees=(2,), max_depth=(2, i), num_folds=i, excluded=())
+            for i in (3, 4)]
+    found = job.run_searches(spark, runs, train, test)
+    assert [result.run_id for result, _ in found] == [3, 4]
+    for cfg, (result, n_training) in zip(runs, found):
+        assert result.fold_scores == job.run_searches(spark, [cfg], train, test, parallelism=1)[0][0].fold_scores
+        assert len(result.fold_scores) == 2 * cfg.num_folds
+        assert all(s[3] + s[4] == n_training for s in result.fold_scores)
