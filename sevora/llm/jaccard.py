@@ -11,7 +11,8 @@ similarity of at least ``PERCENT`` hundredths; linked documents form components.
 * Very similar sets have nearly the same answers. A few leaders of each list are
   compared with its members first; what they link needs no comparison among itself. The
   pairs left, between sets not yet connected, are then all checked, so no link between
-  components is lost however large a group of copies is.
+  components is lost however large a group of copies is. Short lists give these pairs as
+  rows. Long lists are cut into blocks, and a task compares two blocks and returns links alone.
 
 Equal sets count once throughout. Defined results: a document of fewer than five words
 has its whole sequence as one shingle; without words its set is empty and it is linked
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from sevora.llm.recurrence import block_count, from_planes, to_planes, with_recurrence
 from sevora.llm.tables import materialize
-from sevora.llm.words import BASE, LOWER, distinct, mix, windows, word_slices
+from sevora.llm.words import BASE, LOWER, distinct, gather, mix, windows, word_slices
 from sevora.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -35,6 +36,10 @@ HASH_BYTES = 6
 PERCENT = 75
 #: Rounds in which leaders are compared before all remaining pairs are.
 LEADER_ROUNDS = 3
+#: Sets in a list up to which its pairs are rows; each set is then in fewer pairs than this.
+SHORT_LIST = 32
+#: Shingles of the sets in one block of a longer list.
+BLOCK_SHINGLES = 1 << 20
 SET_SCHEMA = "doc_id long, n_shingles long, key long, rare array<long>, shingles binary"
 
 
@@ -119,7 +124,7 @@ def overlap(a: pa.Array, b: pa.Array) -> pa.Array:
                      for x, y in zip(a.to_pylist(), b.to_pylist())], pa.int32())
 
 
-def similar(shared: Column, a: Column, b: Column) -> Column:
+def similar(shared: Column | np.ndarray, a: Column | np.ndarray, b: Column | np.ndarray) -> Column | np.ndarray:
     return 100 * shared >= PERCENT * (a + b - shared)
 
 
@@ -161,18 +166,28 @@ def leader_pairs(lists: DataFrame, turn: int) -> DataFrame:
             .distinct())
 
 
-def remaining_pairs(lists: DataFrame) -> DataFrame:
-    """All pairs of sets in different components that their lists don't rule out.
+def spanning_lists(lists: DataFrame) -> DataFrame:
+    """Members of lists that span components, with the list's size and its largest component (``main``).
 
-    Members of a list's largest component are never paired with one another. Two similar
-    sets share all that the similarity needs except what can lie behind their listed part.
+    Members of ``main`` are never compared with one another; ``others`` counts the shingles of
+    the sets outside it, ``total`` those of all.
     """
-    sizes = lists.groupBy("token", "comp").count()
-    largest = (sizes.groupBy("token").agg(F.max_by("comp", F.struct("count", "comp")).alias("main"), F.count(F.lit(1)).alias("comps"))
-               .where("comps > 1"))
-    spanning = lists.join(largest, "token")
-    few = spanning.where("comp <> main").select("token", F.col("key").alias("a"), F.col("comp").alias("comp_a"), F.col("n").alias("n_a"))
-    every = spanning.select("token", F.col("key").alias("b"), F.col("comp").alias("comp_b"), F.col("n").alias("n_b"), "main")
+    parts = lists.groupBy("token", "comp").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("shingles"))
+    largest = (parts.groupBy("token").agg(F.max_by(F.struct("comp", "shingles"), F.struct("sets", "comp")).alias("top"), F.sum("sets").alias("members"),
+                                          F.sum("shingles").alias("total"), F.count(F.lit(1)).alias("comps"))
+               .where("comps > 1").select("token", "members", "total", F.col("top.comp").alias("main"), (F.col("total") - F.col("top.shingles")).alias("others")))
+    return lists.join(largest, "token")
+
+
+def short_list_pairs(spanning: DataFrame) -> DataFrame:
+    """Pairs of sets in different components that their lists don't rule out.
+
+    Two similar sets share all that the similarity needs except what can lie behind their
+    listed part. A pair that also meets in a long list may be missing here; it is compared there.
+    """
+    short = spanning.where(F.col("members") <= SHORT_LIST)
+    few = short.where("comp <> main").select("token", F.col("key").alias("a"), F.col("comp").alias("comp_a"), F.col("n").alias("n_a"))
+    every = short.select("token", F.col("key").alias("b"), F.col("comp").alias("comp_b"), F.col("n").alias("n_b"), "main")
     behind = lambda n: F.ceil(n * PERCENT / 100) - 1
     needed = F.ceil((F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT)) - F.greatest(behind(F.col("n_a")), behind(F.col("n_b")))
     return (few.join(every, "token").where("comp_a <> comp_b and (comp_b = main or comp_a < comp_b)")
@@ -183,6 +198,38 @@ def remaining_pairs(lists: DataFrame) -> DataFrame:
             .groupBy("a", "b", "comp_a", "comp_b", "needed").count().where("count >= needed").drop("count", "needed"))
 
 
+def block_links(cell: pa.Table) -> pa.Table:
+    """Components linked by a set of the block ``outside`` and one of the other block."""
+    outside = cell.column("outside").to_numpy()
+    sets = [from_planes(x, HASH_BYTES) for x in cell.column("shingles").to_pylist()]
+    comps, sizes = cell.column("comp").to_numpy(), np.array([len(x) for x in sets])
+    inside = np.flatnonzero(~outside)
+    found = set()
+    if len(inside):
+        shingles, owners = np.concatenate([sets[i] for i in inside]), np.repeat(np.arange(len(inside)), sizes[inside])
+        order = np.argsort(shingles)
+        shingles, owners = shingles[order], owners[order]
+        for row in np.flatnonzero(outside):
+            first = np.searchsorted(shingles, sets[row])
+            shared = np.bincount(owners[gather(first, np.searchsorted(shingles, sets[row], "right") - first)], minlength=len(inside))
+            near = similar(shared, sizes[row], sizes[inside]) & (comps[inside] != comps[row])
+            found.update((int(comps[row]), int(c)) for c in np.unique(comps[inside][near]))
+    pairs = sorted(found)
+    return pa.table({"comp_a": pa.array([a for a, _ in pairs], pa.int64()), "comp_b": pa.array([b for _, b in pairs], pa.int64())})
+
+
+def long_list_links(spanning: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between components (``comp_a, comp_b``) from comparing long lists block by block."""
+    blocks = lambda shingles: F.ceil(F.col(shingles) / BLOCK_SHINGLES)
+    long = (spanning.where(F.col("members") > SHORT_LIST).join(sets.select("key", "shingles"), "key")
+            .select("token", "key", "comp", "main", "shingles", blocks("others").alias("rows"), blocks("total").alias("columns")))
+    own = lambda count: F.pmod(F.xxhash64("key"), F.col(count))
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    outside = long.where("comp <> main").select("token", "comp", "shingles", F.lit(True).alias("outside"), own("rows").alias("row"), each("columns").alias("column"))
+    every = long.select("token", "comp", "shingles", F.lit(False).alias("outside"), each("rows").alias("row"), own("columns").alias("column"))
+    return outside.union(every).groupBy("token", "row", "column").applyInArrow(block_links, "comp_a long, comp_b long").distinct()
+
+
 def similar_groups(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` (the component's smallest id) for every document."""
     found = materialize(candidate_sets(documents), "shingle-sets")
@@ -190,10 +237,12 @@ def similar_groups(documents: DataFrame) -> DataFrame:
                        .agg(F.first("n_shingles").alias("n"), F.first("rare").alias("rare"), F.first("shingles").alias("shingles")), "sets")
     listed = materialize(sets.select("key", "n", F.explode("rare").alias("token")), "lists")
     components = sets.select("key", F.col("key").alias("comp"))
-    for turn in range(LEADER_ROUNDS + 1):
-        lists = listed.join(components, "key")
-        pairs = leader_pairs(lists, turn) if turn < LEADER_ROUNDS else remaining_pairs(lists)
-        components = materialize(merge_components(components, linked(pairs, sets)), "components")
+    for turn in range(LEADER_ROUNDS):
+        links = linked(leader_pairs(listed.join(components, "key"), turn), sets)
+        components = materialize(merge_components(components, links), "components")
+    spanning = materialize(spanning_lists(listed.join(components, "key")), "spanning-lists")
+    links = linked(short_list_pairs(spanning), sets).union(long_list_links(spanning, sets))
+    components = materialize(merge_components(components, links), "components")
     # Only sets that others share or link to need a lookup; every other document is its own group.
     smallest = found.groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(components, "key")
     groups = smallest.join(smallest.groupBy("comp").agg(F.min("doc_id").alias("component_id")), "comp").select("key", "component_id")

@@ -45,7 +45,10 @@ def test_repeats_match_brute_force(documents):
         assert {x for span in found[i].repeats for x in range(span.first_word, span.end_word)} == covered
 
 
-def test_similar_groups_match_brute_force(documents):
+@pytest.mark.parametrize("limits", [{}, {"LEADER_ROUNDS": 0}, {"LEADER_ROUNDS": 0, "SHORT_LIST": 1, "BLOCK_SHINGLES": 100}])
+def test_similar_groups_match_brute_force(documents, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(jaccard, name, value)
     sets = {}
     for r in documents.collect():
         words = WORD.findall((r.text or "").lower())
