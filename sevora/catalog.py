@@ -286,10 +286,9 @@ def _fit_on_vectors(spark: SparkSession, data_dir: str, estimator: str, params:
     """Fit on the training split of the feature vectors and predict every vector row."""
     train, test = _claims(spark, data_dir)
     cfg = run_cfg.RunSettings(run_id=0, estimator=estimator, max_bins=(params.get("max_bins") or 32,))
-    labels = job.shared_labels(train, test)
-    prepared = job.prepare_run(spark, cfg, train, test, labels)
+    prepared = job.prepare_run(spark, cfg, train, test)
     job.require_training_rows(prepared)
-    est = models.make_estimator(estimator, params, seed if seed is not None else prepared.seed)
+    est = models.make_estimator(estimator, params, seed if seed is not None else prepared.seed, prepared.encoding.most_codes)
     model = est.fit(prepared.training)
     return model.transform(prepared.labelled).select(KEY, "prediction")
 

@@ -21,6 +21,7 @@ import math
 from collections.abc import Sequence
 from concurrent.futures import Executor, ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -63,10 +64,14 @@ def training_partitions(input_rows: int, fraction: float) -> int:
     return max(1, math.ceil(float(input_rows) * float(fraction) / TRAINING_ROWS_PER_PARTITION))
 
 
-def shared_labels(train: DataFrame, test: DataFrame) -> dict[str, list[str]]:
-    """Vocabulary of every categorical column over all rows of both inputs."""
-    vocab = categories.category_vocabulary(train, test, categories.BOTH)
-    return categories.vocabulary_labels(vocab, categorical_columns(train.columns))
+def shared_labels(train: DataFrame, test: DataFrame, runs: Sequence[run_cfg.RunSettings]) -> dict[str, list[str]]:
+    """Vocabulary, over all rows of both inputs, of every categorical column that one of the runs uses."""
+    used = {c for cfg in runs for c in feature_source_columns(train.columns, cfg.excluded)}
+    columns = [c for c in categorical_columns(train.columns) if c in used]
+    if not columns:
+        return {}
+    vocab = categories.category_vocabulary(train.select(*columns), test.select(*columns), categories.BOTH)
+    return categories.vocabulary_labels(vocab, columns)
 
 
 @dataclass
@@ -85,23 +90,13 @@ class PreparedRun:
         self.labelled.unpersist()
 
 
-def smallest_fit(prepared: DataFrame, k: int) -> int:
-    """Fewest training rows any fit sees: the k-fold fits and the final refit."""
-    sizes = {int(r["fold"]): int(r["n"]) for r in prepared.where(F.col("split") == sampling.TRAINING)
-             .groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(sizes.values())
-    fits = [total - sizes.get(f, 0) for f in range(k)] + [total]
-    return max(2, min(n for n in fits if n > 0)) if total > 0 else 2
-
-
 def prepare_run(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame, test: DataFrame,
                 labels: dict[str, list[str]] | None = None) -> PreparedRun:
     """Distinct usable labelled rows, sampled, split, folded, encoded and cached."""
     check_numeric_types(train.schema)
     seed = keyed.DEFAULT_SEED if cfg.random_state is None else int(cfg.random_state)
     if labels is None:
-        labels = shared_labels(train, test)
-    min_bins = min(cfg.max_bins) if cfg.max_bins else 32
+        labels = shared_labels(train, test, [cfg])
     columns = feature_source_columns(train.columns, cfg.excluded)
     required = [KEY, TARGET, *columns]
     input_rows = train.count()
@@ -114,13 +109,7 @@ def prepare_run(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame,
         .withColumn("fold", keyed.keyed_fold(KEY, cfg.num_folds, seed))
         .withColumn(LABEL, F.col(TARGET).cast("double"))
     )
-    # A tree caps its bins at the number of rows it is fitted on, so for tiny
-    # samples the categorical limit is the smallest fit; estimated from the
-    # input size and counted exactly only when it could matter.
-    expected_fit = input_rows * cfg.train_sample * 0.7 * (cfg.num_folds - 1) / cfg.num_folds
-    if expected_fit < 10 * min_bins:
-        min_bins = min(min_bins, smallest_fit(prepared, cfg.num_folds))
-    encoding = build_encoding(train.columns, labels, cfg.excluded, min_bins)
+    encoding = build_encoding(train.columns, labels, cfg.excluded)
     encoded = encoding.transformer().transform(prepared).select(KEY, "split", "fold", LABEL, "features")
     # Spread the encoded rows by id over partitions sized by volume (the fits
     # scan them many times; the input row count is a cheap metadata-bound
@@ -144,9 +133,9 @@ def test_rows(cfg: run_cfg.RunSettings, encoding: FeatureEncoding, test: DataFra
 
 def search(prepared: PreparedRun, parallelism: int = 4, metric: str = "rmse", pool: Executor | None = None) -> SearchResult:
     require_training_rows(prepared)
-    cfg = prepared.settings
-    return cross_validate(prepared.training, cfg.run_id, cfg.estimator, cfg.grid(), cfg.num_folds,
-                          prepared.seed, parallelism, metric, pool=pool)
+    cfg, codes = prepared.settings, prepared.encoding.most_codes
+    return cross_validate(prepared.training, cfg.run_id, cfg.estimator, cfg.grid(), cfg.num_folds, prepared.seed,
+                          parallelism, metric, make=partial(make_estimator, codes=codes), pool=pool, least_rows=codes)
 
 
 @dataclass
@@ -219,8 +208,13 @@ def output_location(spark: SparkSession, output_file: str) -> str:
 
 
 def require_training_rows(prepared: PreparedRun) -> None:
-    """Fail early, and say why, when no labelled row survives preparation."""
-    if not prepared.training.take(1):
+    """Fail early, and say why, when too few labelled rows survive preparation."""
+    codes = prepared.encoding.most_codes
+    found = prepared.training.limit(max(1, codes)).count()
+    if 0 < found < codes:
+        raise ValueError(f"run {prepared.settings.run_id}: {found} training rows are too few for a column of {codes} codes; "
+                         "use a larger sample or exclude the column")
+    if not found:
         raise ValueError(
             f"run {prepared.settings.run_id}: no usable training rows; every sampled labelled claim "
             "has a null in a used column or falls in validation (see the set-aside rows)")
@@ -228,7 +222,7 @@ def require_training_rows(prepared: PreparedRun) -> None:
 
 def fit_best(prepared: PreparedRun, params: dict):
     require_training_rows(prepared)
-    est = make_estimator(prepared.settings.estimator, params, prepared.seed)
+    est = make_estimator(prepared.settings.estimator, params, prepared.seed, prepared.encoding.most_codes)
     return est.fit(prepared.training)
 
 
@@ -285,7 +279,7 @@ def run_searches(spark: SparkSession, runs: Sequence[run_cfg.RunSettings], train
     All fits wait in one queue, so a run's last fits never leave the cluster idle. Runs with
     the most fits are prepared first.
     """
-    labels = shared_labels(train, test)
+    labels = shared_labels(train, test, runs)
 
     def one(cfg: run_cfg.RunSettings) -> tuple[SearchResult, int]:
         prepared = prepare_run(spark, cfg, train, test, labels)

@@ -24,7 +24,7 @@ def planted(spark, n=600, labelled=True, start=0):
 
 def test_forest_without_resampling_predicts_group_means(spark):
     train = planted(spark)
-    enc = models.build_encoding(["id", "cat1", "loss"], {"cat1": ["A", "B", "C"]}, [], 32)
+    enc = models.build_encoding(["id", "cat1", "loss"], {"cat1": ["A", "B", "C"]}, [])
     data = enc.transformer().transform(train.select("id", "cat1", F.col("loss").alias("label")))
     rf = RandomForestRegressor(numTrees=2, maxDepth=4, bootstrap=False, featureSubsetStrategy="all", seed=1)
     pred = rf.fit(data).transform(data)
@@ -35,7 +35,7 @@ def test_forest_without_resampling_predicts_group_means(spark):
 
 def test_first_boosting_tree_is_group_mean(spark):
     train = planted(spark)
-    enc = models.build_encoding(["id", "cat2", "loss"], {"cat2": ["X", "Y"]}, [], 32)
+    enc = models.build_encoding(["id", "cat2", "loss"], {"cat2": ["X", "Y"]}, [])
     data = enc.transformer().transform(train.select("id", "cat2", F.col("loss").alias("label")))
     pred = GBTRegressor(maxIter=1, maxDepth=1, seed=1).fit(data).transform(data)
     means = {r.cat2: r.m for r in data.groupBy("cat2").agg(F.avg("label").alias("m")).collect()}
@@ -90,7 +90,7 @@ def test_cv_score_of_group_mean_forest_is_closed_form(spark):
     from sevora.operators import sampling
 
     train = planted(spark, 900)
-    enc = models.build_encoding(["id", "cat1", "loss"], {"cat1": ["A", "B", "C"]}, [], 32)
+    enc = models.build_encoding(["id", "cat1", "loss"], {"cat1": ["A", "B", "C"]}, [])
     data = sampling.kfold_assignment(train, 3, seed=4).withColumn("label", F.col("loss"))
     data = enc.transformer().transform(data).select("id", "fold", "cat1", "label", "features").cache()
 
@@ -113,7 +113,7 @@ def test_mae_can_drive_the_search(spark):
     from sevora.operators import sampling
 
     train = planted(spark, 300)
-    enc = models.build_encoding(["id", "cat1", "cont1", "loss"], {"cat1": ["A", "B", "C"]}, [], 32)
+    enc = models.build_encoding(["id", "cat1", "cont1", "loss"], {"cat1": ["A", "B", "C"]}, [])
     data = sampling.kfold_assignment(train, 2, seed=4).withColumn("label", F.col("loss"))
     data = enc.transformer().transform(data).cache()
     res = cross_validate(data, 1, "forest", [dict(num_trees=2, max_depth=1, max_bins=32),
@@ -123,22 +123,28 @@ def test_mae_can_drive_the_search(spark):
         cross_validate(data, 1, "forest", [dict(num_trees=2, max_depth=1, max_bins=32)], 2, 4, metric="r2")
 
 
-def test_column_with_more_codes_than_bins_is_fed_as_rank(spark):
-    # Made-up claims whose third category has 40 codes, above 32 bins.
-    rows = [(i, "AB"[i % 2], "XY"[i % 2], f"C{i % 40}", (i % 97) / 97.0, 0.5, 100.0 + 10 * (i % 40))
+def test_column_with_more_codes_than_bins_is_split_as_a_set(spark):
+    # Made-up claims whose third category has 40 codes, above 32 bins; five of them, far apart, cost more.
+    dear = (1, 9, 18, 27, 38)
+    rows = [(i, "AB"[i % 2], "XY"[i % 2], f"C{i % 40}", 0.5, 0.5, 100.0 if i % 40 in dear else 10.0)
             for i in range(800)]
     train = claims_rows(spark, rows)
     test = claims_rows(spark, [r[:-1] for r in rows[:50]], labelled=False)
-    cfg = S.RunSettings(run_id=1, estimator="forest", num_trees=(3,), max_depth=(4,), max_bins=(32,),
-                        num_folds=2, excluded=())
+    cfg = S.RunSettings(run_id=1, estimator="boosting", max_iter=(1,), max_depth=(1,), num_folds=2, excluded=())
     result = job.run_job(spark, cfg, train, test)
-    assert result.encoding.ordinal == ["cat3"]
-    assert result.predictions.count() == 50
-    names = [n for _, n, _ in result.importances]
-    assert "idx_cat3" in names
+    # One split separates them only if it divides the codes by set.
+    assert {r.id: r.loss for r in result.predictions.collect()} == pytest.approx({r[0]: r[-1] for r in rows[:50]})
     result.release()
 
 
+def test_too_few_rows_for_the_codes_fail_with_the_reason(spark):
+    # Made-up claims, each with a code of its own.
+    rows = [(i, "A", "X", f"C{i}", 0.5, 0.5, 100.0) for i in range(30)]
+    cfg = S.RunSettings(run_id=1, estimator="forest", num_trees=(2,), num_folds=2, excluded=())
+    with pytest.raises(ValueError, match="30 codes"):
+        job.run_job(spark, cfg, claims_rows(spark, rows), claims_rows(spark, [r[:-1] for r in rows], labelled=False))
+
+
 def test_same_seed_gives_same_predictions_under_any_input_partitioning(spark):
     train, test = planted(spark, 400), planted(spark, 60, labelled=False, start=7000)
     cfg = S.RunSettings(run_id=1, estimator="forest", num_trees=(4,), max_depth=(4,), num_folds=2, excluded=(),
@@ -192,7 +198,7 @@ def test_short_boosting_runs_score_as_if_fitted_alone(spark):
     from sevora.operators import sampling
     from sevora.plans.tuning import cross_validate
 
-    enc = models.build_encoding(["id", "cat1", "cont1", "loss"], {"cat1": ["A", "B", "C"]}, [], 32)
+    enc = models.build_encoding(["id", "cat1", "cont1", "loss"], {"cat1": ["A", "B", "C"]}, [])
     data = sampling.kfold_assignment(planted(spark, 200), 2, seed=4).withColumn("label", F.col("loss"))
     data = enc.transformer().transform(data).coalesce(1).cache()
     grid = [dict(max_iter=n, max_depth=2) for n in (2, 4)]
