@@ -276,10 +276,10 @@ def model_persistence(spark: SparkSession, data_dir: str, run_id: int | None = N
     path = new_work_dir(spark, "model")
     result.model.save(path)
     reloaded = models.load_model(spark, path)
-    rows, _ = job.test_rows(cfg, result.encoding, test, result.prepared.seed)
-    first = result.model.transform(rows).select(KEY, "prediction")
-    second = reloaded.transform(rows).select(KEY, F.col("prediction").alias("reloaded_prediction"))
-    return first.join(second, KEY, "inner")
+    second = reloaded.transform(job.test_rows(cfg, result.encoding, test, result.prepared.seed)[0])
+    # The job has priced these claims with the model in memory and keeps the result.
+    return result.predictions.select(KEY, F.col(TARGET).alias("prediction")).join(
+        second.select(KEY, F.col("prediction").alias("reloaded_prediction")), KEY)
 
 
 def _fit_on_vectors(spark: SparkSession, data_dir: str, estimator: str, params: dict, seed: int | None) -> DataFrame:
