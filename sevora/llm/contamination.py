@@ -8,8 +8,9 @@ Repeating this with other walks and places brings the chance to find a window to
 target. What is found is then compared in full by edit distance.
 
 Windows have the size of the items, or ``WINDOW`` words for longer ones, which are
-covered by a window from each of their words. So documents need only every
-``STRIDE``-th window, and edits in one part of an item leave windows in the others.
+covered by a window from each of their words, so edits in one part of an item leave
+windows in the others. A window with few edits still shares some words in a row with the
+item; walks start at every word of a document whose window does, and only there.
 
 Texts are compared in lower case without ASCII marks. Defined results: null and empty
 texts and items without words match nothing; repeated items and rows are reported each;
@@ -24,15 +25,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from sevora.llm.words import PLAIN, Words, mix, split_words, text_bytes, word_slices
+from sevora.llm.words import PLAIN, Words, distinct, mix, split_words, text_bytes, windows, word_slices
 from sevora.sources.tables import read_table
 
 WINDOW = 12
-STRIDE = 4
 SAMPLES = 4
 #: Edited words that still count as the item, as a share of its words.
 MOST_EDITS = 0.2
 RECALL = 0.99
+#: Share of walks in which a window with all edits that ``MOST_EDITS`` allows keeps its key, for the windows hardest to find.
+KEPT_KEYS = 0.175
 #: Items searched for in one pass; more take more passes, so what is broadcast stays small.
 ITEMS_AT_ONCE = 20_000
 BITS = 22
@@ -40,8 +42,22 @@ SCHEMA = "doc_id long, item_id long, first_word int, end_word int, edits int"
 
 
 def repetitions(recall: float) -> int:
-    """Walks needed for ``recall`` when a window with one edit collides in half of them."""
-    return max(1, math.ceil(math.log(1 - recall, 0.5)))
+    """Walks needed to find that share of the items with as many edits as are allowed."""
+    return max(1, math.ceil(math.log(1 - recall, 1 - KEPT_KEYS)))
+
+
+def shared_run(size: int) -> int:
+    """Words in a row that a window of ``size`` words keeps, wherever its edits are."""
+    edits = math.ceil(size * MOST_EDITS)
+    return max(1, math.ceil((size - edits) / (edits + 1)))
+
+
+def runs_by_word(words: Words, length: int, none: int) -> np.ndarray:
+    """A hash of the ``length`` words from each word on, or ``none`` where the text ends before."""
+    runs = np.full(len(words.hashes) + WINDOW, none, np.uint64)
+    hashes, at = windows(words, length)
+    runs[at] = hashes
+    return runs
 
 
 def walk_keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int, walk: int) -> np.ndarray:
@@ -85,31 +101,53 @@ class ItemIndex:
         self.ids, self.hashes, self.firsts = ids, words.hashes, words.firsts
         self.walks = repetitions(recall)
         lengths = np.diff(words.firsts)
-        self.tables = {}
+        self.runs, self.tables = {}, {}
         for size in sorted(set(np.minimum(lengths[lengths > 0], WINDOW).tolist())):
             item = np.flatnonzero(np.minimum(lengths, WINDOW) == size)
             counts = lengths[item] - size + 1
             owner = np.repeat(item, counts)
             offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
             starts = words.firsts[owner] + offset
+            by_word = runs_by_word(words, shared_run(size), 0)
+            runs = distinct(by_word[:-WINDOW][np.isin(words.rows, item)])
+            seen = np.zeros(1 << BITS, bool)
+            seen[runs >> np.uint64(64 - BITS)] = True
+            self.runs[size] = by_word, runs, seen
             for walk in range(self.walks):
                 keys = walk_keys(words.hashes, starts, words.firsts[owner + 1], size, walk)
                 order = np.argsort(keys, kind="stable")
-                seen = np.zeros(1 << BITS, bool)
-                seen[keys >> np.uint64(64 - BITS)] = True
-                self.tables[size, walk] = keys[order], owner[order], offset[order], seen
+                self.tables[size, walk] = keys[order], owner[order].astype(np.int32), offset[order].astype(np.int32)
+
+    def starts(self, words: Words, size: int, by_word: np.ndarray) -> np.ndarray:
+        """Every word whose window of ``size`` words shares a run of words (``by_word``) with an item."""
+        _, runs, seen = self.runs[size]
+        hit = np.flatnonzero(seen[by_word[:-WINDOW] >> np.uint64(64 - BITS)])
+        before = np.zeros(len(words.hashes) + 1, np.int64)
+        before[hit[np.isin(by_word[hit], runs)] + 1] = 1
+        before = before.cumsum()
+        first = np.arange(len(words.hashes))
+        return np.flatnonzero(before[np.minimum(first + size - shared_run(size) + 1, words.firsts[words.rows + 1])] > before[first])
 
     def find(self, words: Words) -> list[tuple[int, int, int, int, int]]:
         """``row, item number, first word, end word, edits`` for each item and the best place in each row."""
         pairs = [np.zeros((0, 3), np.int64)]
-        # Short items have no window to spare, so they are looked for at every word.
-        for (size, walk), (keys, owner, offset, seen) in self.tables.items():
-            starts = np.arange(0, len(words.hashes), STRIDE if size == WINDOW else 1)
+        runs = {size: runs_by_word(words, shared_run(size), 1) for size in self.runs}
+        starts_by_size = {size: self.starts(words, size, runs[size]) for size in self.runs}
+        for (size, walk), (keys, owner, offset) in self.tables.items():
+            starts = starts_by_size[size]
+            if not len(starts):
+                continue
             mine = walk_keys(words.hashes, starts, words.firsts[words.rows[starts] + 1], size, walk)
-            hit = np.flatnonzero(seen[mine >> np.uint64(64 - BITS)])
-            low, high = np.searchsorted(keys, mine[hit], "left"), np.searchsorted(keys, mine[hit], "right")
-            hit, low, counts = np.repeat(hit, high - low), np.repeat(low, high - low), high - low
+            low, high = np.searchsorted(keys, mine, "left"), np.searchsorted(keys, mine, "right")
+            hit, low, counts = np.repeat(np.arange(len(mine)), high - low), np.repeat(low, high - low), high - low
             entry = low + np.arange(len(low)) - np.repeat(np.cumsum(counts) - counts, counts)
+            # Equal keys may come from a few common words; the two windows must share a run as well.
+            places = np.arange(size - shared_run(size) + 1)
+            theirs = self.runs[size][0][(self.firsts[owner[entry]] + offset[entry])[:, None] + places]
+            alike, last = np.zeros(len(entry), bool), words.firsts[words.rows[starts[hit]] + 1] - 1
+            for place in places:
+                alike |= (theirs == runs[size][np.minimum(starts[hit] + place, last)][:, None]).any(1)
+            hit, entry = hit[alike], entry[alike]
             pairs.append(np.column_stack([words.rows[starts[hit]], owner[entry], starts[hit] - offset[entry]]))
         pairs = np.unique(np.concatenate(pairs), axis=0)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}

@@ -9,9 +9,10 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from sevora.llm import contamination, jaccard, language, mixing, neighbours, repeats, sharding, token_files, warc
+from sevora.llm import contamination, jaccard, language, mixing, neighbours, repeats, sharding, token_files, warc, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -152,6 +153,22 @@ def test_edited_items_are_found_and_clean_texts_left(spark):
     assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(1, 7, 0), (2, 7, 2)}
 
 
+@pytest.mark.parametrize("size", [5, 10, 11, 12, 13, 14, 15, 20])
+def test_items_of_every_length_are_found_wherever_they_stand(size):
+    draw = random.Random(size)
+    items = [[f"i{draw.getrandbits(40)}" for _ in range(size)] for _ in range(1000)]
+    texts = []
+    for number, item in enumerate(items):
+        edited = list(item)
+        for place in draw.sample(range(size), int(size * contamination.MOST_EDITS) if number % 2 else 0):
+            edited[place] = "other"
+        texts.append(" ".join(["before"] * draw.randint(0, 7) + edited + ["behind"] * draw.randint(0, 7)))
+    split = [words.split_words(*words.text_bytes(pa.array(x)), words.PLAIN) for x in ([" ".join(i) for i in items], texts)]
+    found = {row for row, item, *_ in contamination.ItemIndex(np.arange(1000), split[0], 0.99).find(split[1]) if row == item}
+    assert found >= set(range(0, 1000, 2))
+    assert len(found) >= 500 + 0.985 * 500
+
+
 def test_language_on_held_out_documents(spark, sf_small):
     found = language.document_languages(spark, sf_small).where("held_out")
     truth = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "lang")
