@@ -7,6 +7,7 @@ with the same columns; the last adds each document's shard and its place there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sevora.llm import contamination, jaccard, language, mixing, sharding
 from sevora.llm.tables import materialize
@@ -14,8 +15,10 @@ from sevora.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any language."""
-    return language.add_language(docs, docs).where(f"lang_pred <> '{language.UNKNOWN}'").select(*docs.columns)
+    """Drop documents without text in any language; those without a label get the language found, if any was learned."""
+    found = language.add_language(docs, docs).where(language.has_letter())
+    label = F.coalesce("lang", F.nullif("lang_pred", F.lit(language.UNKNOWN)))
+    return found.withColumn("lang", label).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

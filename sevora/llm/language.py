@@ -177,6 +177,11 @@ def train_trees(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, d
     return build_trees(found, depth) if len(found) else None
 
 
+def has_letter(text: str = "text") -> Column:
+    """Whether a text can be in a language at all; null for a null text."""
+    return F.col(text).rlike("\\p{L}")
+
+
 def identify(trees: ContextTrees | None, spark: SparkSession, text: str = "text") -> Column:
     """A struct ``lang, score`` for each text; the score is the chance of the language if all were equally likely before."""
     known = spark.sparkContext.broadcast(trees)
@@ -200,7 +205,7 @@ def identify(trees: ContextTrees | None, spark: SparkSession, text: str = "text"
     nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     if trees is None:
         return nothing
-    return F.when(F.col(text).rlike("\\p{L}"), guess(text)).otherwise(nothing)
+    return F.when(has_letter(text), guess(text)).otherwise(nothing)
 
 
 def add_language(documents: DataFrame, labelled: DataFrame, **settings) -> DataFrame:

@@ -11,7 +11,9 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sevora.llm import contamination, jaccard, language, mixing, neighbours, repeats, sharding, token_files, warc, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -175,6 +177,15 @@ def test_language_on_held_out_documents(spark, sf_small):
     assert found.join(truth, "doc_id").selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.95
 
 
+def test_documents_without_labels_stay_in_the_corpus(spark, documents):
+    with_text = {r.doc_id for r in documents.collect() if re.search("[a-z]", r.text or "")}
+    for labelled in (0, 30):
+        docs = documents.withColumn("lang", F.expr(f"if(doc_id < {labelled}, lang, null)"))
+        kept = corpus_pipeline.known_language(spark, docs, "").collect()
+        assert {r.doc_id for r in kept} == with_text
+        assert {r.lang for r in kept} == {"en" if labelled else None}
+
+
 def test_empty_tables(documents):
     empty = documents.where("false")
     for result in (repeats.remove_repeats(empty), jaccard.similar_groups(empty), mixing.mix_sources(empty),
