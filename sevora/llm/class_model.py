@@ -4,10 +4,11 @@ Words belong to classes. A word's chance is that of its class after the class of
 word before, times that of the word within its class. The classes are found by
 exchange: each word in turn moves to the class where the class bigrams of the training
 texts become most likely. The most frequent words begin in classes of their own; all
-others begin together, and words too rare to be placed by their neighbours stay there.
+others begin together, and words seen too rarely to be placed by their neighbours stay there.
 
-Words lie in groups that are placed in parallel; all groups of a pass start from the
-same class counts. Every count covers all training texts. Word counts reach the texts
+Each word's neighbours are counted once and kept together; every pass turns them into
+counts of neighbour classes. Words lie in groups that are placed in parallel; all groups
+of a pass start from the same class counts. Every count covers all training texts. Word counts reach the texts
 to be scored without a row for each word, see ``recurrence``.
 
 Words are lower-cased runs of non-blanks; an end follows each text and comes before its
@@ -23,19 +24,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sevora.llm.language import held_out
-from sevora.llm.recurrence import block_count, with_recurrence
+from sevora.llm.recurrence import block_count, from_planes, numbers_from_planes, numbers_to_planes, to_planes, with_recurrence
 from sevora.llm.tables import materialize
 from sevora.llm.words import LOWER, word_slices
 from sevora.sources.tables import read_table
 
 CLASSES = 48
-#: Words that exchange places in classes; 16384 words and 48 classes make counts of 6 MB.
-PLACED_WORDS = 16384
+#: Words seen at least so often are placed by their neighbours.
+LEAST_COUNT = 5
 GROUP_WORDS = 1024
 PASSES = 5
 #: Weight, in observations, of a class's overall share in its chance after another class.
 PRIOR = 5.0
 END = np.uint64(1)
+#: Neighbours that a task gathers before it counts and sends them; 8 bytes each.
+NEIGHBOURS_AT_ONCE = 2 << 20
+#: Marks a neighbour that stands before the word.
+BEFORE = np.uint64(1 << 31)
 
 
 def token_slices(column: pa.ChunkedArray):
@@ -74,15 +79,18 @@ def place_words(left: np.ndarray, right: np.ndarray, own: np.ndarray, pairs: np.
     pairs, own = pairs.astype(np.float64).copy(), own.copy()
     f = lambda x: x * np.log(np.maximum(x, 1))
     for word in range(len(own)):
-        before, behind, n = left[word], right[word], right[word].sum()
+        before, behind, n, old = left[word], right[word], right[word].sum(), own[word]
         if not n:
             continue
-        pairs[own[word]] -= behind
-        pairs[:, own[word]] -= before
-        np.maximum(pairs, 0, out=pairs)
+        pairs[old] = np.maximum(pairs[old] - behind, 0)
+        pairs[:, old] = np.maximum(pairs[:, old] - before, 0)
         out, into = pairs.sum(1), pairs.sum(0)
-        gain = ((f(pairs + behind) - f(pairs)).sum(1) + (f(pairs + before[:, None]) - f(pairs)).sum(0)
-                - f(out + n) + f(out) - f(into + n) + f(into))
+        # Only classes next to the word change anything.
+        to, since = behind.nonzero()[0], before.nonzero()[0]
+        columns, rows = pairs[:, to], pairs[since]
+        sums = f(np.stack([out, out + n, into, into + n]))
+        gain = ((f(columns + behind[to]) - f(columns)).sum(1) + (f(rows + before[since, None]) - f(rows)).sum(0)
+                + sums[0] - sums[1] + sums[2] - sums[3])
         own[word] = gain.argmax()
         pairs[own[word]] += behind
         pairs[:, own[word]] += before
@@ -91,62 +99,91 @@ def place_words(left: np.ndarray, right: np.ndarray, own: np.ndarray, pairs: np.
 
 def find_classes(texts: DataFrame, known: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The class of each numbered word (the last entry: all other words) and the counts of class pairs."""
-    spark, many = texts.sparkSession, len(known)
+    spark, many, shards = texts.sparkSession, len(known), block_count(texts)
     lookup = spark.sparkContext.broadcast((known, numbers))
+    end = int(numbered(np.array([END]), known, numbers)[0])
 
-    def encode(batches):
+    def send(neighbours: list[np.ndarray]) -> pa.RecordBatch:
+        keys, n = np.unique(np.concatenate(neighbours), return_counts=True)
+        shard = (keys >> np.uint64(32)) % np.uint64(shards)
+        order = np.argsort(shard, kind="stable")
+        found, first = np.unique(shard[order], return_index=True)
+        return pa.RecordBatch.from_pydict({
+            "shard": pa.array(found.astype(np.int32)), "keys": pa.array([to_planes(x, 8) for x in np.split(keys[order], first[1:])], pa.binary()),
+            "n": pa.array([numbers_to_planes(x) for x in np.split(n[order], first[1:])], pa.binary())})
+
+    def pair_up(batches):
+        held = []
         for batch in batches:
             for _, _, hashes, _ in token_slices(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array([numbered(hashes, *lookup.value).astype(np.uint16).tobytes()])], ["words"])
-
-    encoded = materialize(texts.select("text").mapInArrow(encode, "words binary"), "encoded-words")
-    end = int(numbered(np.array([END]), known, numbers)[0])
-    classes = np.minimum(np.arange(many + 1), CLASSES - 1)
+                # A run of texts begins behind an end.
+                words = np.concatenate([[end], numbered(hashes, *lookup.value)]).astype(np.uint64)
+                held += [words[:-1] << np.uint64(32) | words[1:], words[1:] << np.uint64(32) | BEFORE | words[:-1]]
+                if sum(map(len, held)) > NEIGHBOURS_AT_ONCE:
+                    yield send(held)
+                    held = []
+        if held:
+            yield send(held)
+
+    def merge(table: pa.Table) -> pa.Table:
+        keys, n = sum_by(np.concatenate([from_planes(x, 8) for x in table.column("keys").to_pylist()]),
+                         np.concatenate([numbers_from_planes(x) for x in table.column("n").to_pylist()]).astype(np.int64))
+        return pa.table({"shard": table.column("shard")[:1], "keys": pa.array([to_planes(keys, 8)], pa.binary()),
+                         "n": pa.array([numbers_to_planes(n)], pa.binary())})
+
+    schema = "shard int, keys binary, n binary"
+    neighbours = materialize(texts.select("text").mapInArrow(pair_up, schema).groupBy("shard").applyInArrow(merge, schema), "neighbours")
+    classes = np.minimum(np.arange(many + 1), CLASSES - 1).astype(np.uint8)
     if end < many:  # the end keeps a class of its own
         classes[classes == classes[end]] = CLASSES - 1
         classes[end] = min(end, CLASSES - 2)
-    pairs = None
     for turn in range(PASSES + 1):
         current = spark.sparkContext.broadcast(classes)
 
         def count(batches):
-            left, right = (np.zeros((many + 1) * CLASSES, np.int64) for _ in range(2))
-            for words in (w for batch in batches for w in batch.column(0)):
-                # A run of texts begins behind an end.
-                words = np.concatenate([[end], np.frombuffer(words.as_buffer(), np.uint16)]).astype(np.int64)
-                kinds = current.value[words]
-                left += np.bincount(words[1:] * CLASSES + kinds[:-1], minlength=len(left))
-                right += np.bincount(words[:-1] * CLASSES + kinds[1:], minlength=len(right))
-            left, right = left.reshape(-1, CLASSES), right.reshape(-1, CLASSES)
-            pairs = np.zeros((CLASSES, CLASSES), np.int64)
-            np.add.at(pairs, current.value, right)
-            yield pa.RecordBatch.from_pydict({"group": pa.array([-1], pa.int32()), "left": [pairs.tobytes()], "right": [b""]})
-            for group in range(0, many, GROUP_WORDS):
-                part = slice(group, min(group + GROUP_WORDS, many))
-                if right[part].any():
-                    yield pa.RecordBatch.from_pydict({"group": pa.array([group // GROUP_WORDS], pa.int32()),
-                                                      "left": [left[part].astype(np.uint32).tobytes()], "right": [right[part].astype(np.uint32).tobytes()]})
-
-        counted = materialize(encoded.mapInArrow(count, "group int, left binary, right binary"), "class-counts")
-        pairs = np.zeros((CLASSES, CLASSES), np.int64)
-        for row in counted.where("group = -1").select("left").toLocalIterator():
-            pairs += np.frombuffer(row["left"], np.int64).reshape(CLASSES, CLASSES)
+            """Class pairs as group -1, and the neighbour classes of each group's words: place and number."""
+            pairs = np.zeros(CLASSES * CLASSES)
+            for shard, keys, n in (x for batch in batches for x in zip(*(c.to_pylist() for c in batch.columns))):
+                keys = from_planes(keys, 8)
+                word, other = (keys >> np.uint64(32)).astype(np.int64), (keys & (BEFORE - np.uint64(1))).astype(np.int64)
+                side = ((keys & BEFORE) > 0) * CLASSES
+                sums = np.bincount(word // shards * (2 * CLASSES) + side + current.value[other], numbers_from_planes(n))
+                at = np.flatnonzero(sums)
+                sums, word, kind = sums[at], at // (2 * CLASSES) * shards + shard, at % (2 * CLASSES)
+                behind = kind < CLASSES
+                pairs += np.bincount(current.value[word[behind]].astype(np.int64) * CLASSES + kind[behind], sums[behind], len(pairs))
+                if turn == PASSES:
+                    continue
+                placed = np.searchsorted(word, many)
+                groups, first = np.unique(word[:placed] // GROUP_WORDS, return_index=True)
+                if len(groups):
+                    place = (word % GROUP_WORDS * (2 * CLASSES) + kind)[:placed].astype(np.uint32)
+                    yield pa.RecordBatch.from_pydict({
+                        "group": pa.array(groups.astype(np.int32)), "places": pa.array([to_planes(x, 3) for x in np.split(place, first[1:])], pa.binary()),
+                        "n": pa.array([numbers_to_planes(x) for x in np.split(sums[:placed], first[1:])], pa.binary())})
+            yield pa.RecordBatch.from_pydict({"group": pa.array([-1], pa.int32()), "places": [pairs.tobytes()], "n": [b""]})
+
+        counted = materialize(neighbours.mapInArrow(count, "group int, places binary, n binary"), "class-counts")
+        pairs = np.zeros((CLASSES, CLASSES))
+        for row in counted.where("group = -1").select("places").toLocalIterator():
+            pairs += np.frombuffer(row["places"]).reshape(CLASSES, CLASSES)
         if turn == PASSES:
             return classes, pairs
         start = spark.sparkContext.broadcast(pairs)
 
         def place(table: pa.Table) -> pa.Table:
             group = table.column("group")[0].as_py()
-            left, right = (sum(np.frombuffer(x, np.uint32).astype(np.float64) for x in table.column(c).to_pylist()).reshape(-1, CLASSES)
-                           for c in ("left", "right"))
-            own = current.value[group * GROUP_WORDS:group * GROUP_WORDS + len(left)]
-            return pa.table({"word": pa.array(group * GROUP_WORDS + np.arange(len(own)), pa.int64()),
-                             "class": pa.array(place_words(left, right, own, start.value), pa.int64())})
-
-        moved = counted.where("group >= 0").groupBy("group").applyInArrow(place, "word long, class long").toPandas()
-        classes = classes.copy()
-        keep = classes[end]
-        classes[moved["word"]] = moved["class"]
+            own = current.value[group * GROUP_WORDS:min((group + 1) * GROUP_WORDS, many)]
+            places, n = (np.concatenate([read(x) for x in table.column(c).to_pylist()])
+                         for c, read in (("places", lambda x: from_planes(x, 3)), ("n", numbers_from_planes)))
+            sums = np.bincount(places.astype(np.int64), n, len(own) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+            own = place_words(sums[:, CLASSES:], sums[:, :CLASSES], own, start.value)
+            return pa.table({"group": pa.array([group], pa.int32()), "classes": pa.array([own.tobytes()], pa.binary())})
+
+        classes, keep = classes.copy(), classes[end]
+        for row in counted.where("group >= 0").groupBy("group").applyInArrow(place, "group int, classes binary").collect():
+            first = row["group"] * GROUP_WORDS
+            classes[first:first + len(row["classes"])] = np.frombuffer(row["classes"], np.uint8)
         classes[end] = keep
 
 
@@ -159,7 +196,7 @@ def score_texts(documents: DataFrame, training: str = "not held_out") -> DataFra
     texts = documents.where(training)
     counts = materialize(count_words(texts), "word-counts")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(PLACED_WORDS).toPandas()
+    top = counts.where(f"n >= {LEAST_COUNT} or word = {END}").orderBy(F.desc("n"), "word").toPandas()
     hashes = top["word"].to_numpy(np.int64).view(np.uint64) if len(top) else np.array([END])
     order = np.argsort(hashes)
     known, numbers = hashes[order], np.arange(len(hashes))[order]

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sevora.llm import contamination, jaccard, language, mixing, neighbours, repeats, sharding, token_files, warc, words
+from sevora.llm import class_model, contamination, jaccard, language, mixing, neighbours, repeats, sharding, token_files, warc, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -177,6 +177,21 @@ def test_language_on_held_out_documents(spark, sf_small):
     assert found.join(truth, "doc_id").selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.95
 
 
+def test_classes_cover_every_word_seen_often_enough(spark):
+    # Names and verbs take turns; each of the 20,000 words occurs five times.
+    draw, texts = random.Random(9), []
+    for _ in range(class_model.LEAST_COUNT):
+        names, verbs = ([f"{kind}{i}" for i in range(10000)] for kind in ("name", "verb"))
+        draw.shuffle(names)
+        draw.shuffle(verbs)
+        texts += [" ".join(f"the {n} will {v}" for n, v in zip(names[k:k + 50], verbs[k:k + 50])) for k in range(0, 10000, 50)]
+    rows = [(i, t, False) for i, t in enumerate(texts)]
+    rows += [(10000 + i, f"the name{i} will", True) for i in range(10000)] + [(20000 + i, f"the verb{i} will", True) for i in range(10000)]
+    found = class_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"))
+    scores = found.where("doc_id >= 10000").toPandas().set_index("doc_id")["score"].sort_index()
+    assert (scores.loc[10000:19999].to_numpy() > scores.loc[20000:29999].to_numpy() + 0.5).mean() > 0.99
+
+
 def test_documents_without_labels_stay_in_the_corpus(spark, documents):
     with_text = {r.doc_id for r in documents.collect() if re.search("[a-z]", r.text or "")}
     for labelled in (0, 30):
