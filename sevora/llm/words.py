@@ -132,3 +132,15 @@ def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
         hashes = hashes * np.uint64(BASE) + words.hashes[k:n + k]
     whole = words.rows[:n] == words.rows[length - 1:]
     return mix(hashes[whole]), np.flatnonzero(whole)
+
+
+def joined(words: Words, kept: np.ndarray) -> pa.Array:
+    """Each row's text again, of the words that ``kept`` marks, with one blank between them."""
+    sizes = (words.ends - words.starts + 1)[kept]
+    data = np.append(words.data, np.uint8(0x20))[gather(words.starts[kept], sizes)]
+    data[np.cumsum(sizes) - 1] = 0x20
+    edges = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(kept)])[words.firsts]]
+    filled = np.diff(edges) > 0
+    data = np.delete(data, edges[1:][filled] - 1)  # the blank behind a row's last word
+    edges[1:] -= np.cumsum(filled)
+    return pa.Array.from_buffers(pa.large_string(), len(filled), [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)]).cast(pa.string())
