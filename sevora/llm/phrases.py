@@ -33,7 +33,7 @@ LEAST_COUNT = 10
 BEST = 2000
 #: Share of a phrase's occurrences within a longer phrase that makes it a mere part of that.
 PART_PERCENT = 50
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 #: Bits of the table that marks frequent parts: 16 MB.
 MARK_BITS = 1 << 27
 #: Lower case, with a line end for each mark that parts phrases.
@@ -61,7 +61,7 @@ def phrase_intervals(before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
 
     Equal phrases stand together, so the length of a stretch is a phrase's count.
     """
-    following = np.argsort(before, kind="stable")
+    following = np.argsort(before, kind="stable").astype(np.int32)
     first = before[following]
     second = first[following]
     return first, second, second[following], following
@@ -134,7 +134,7 @@ def indexes(batches):
     for batch in batches:
         for k in range(len(batch)):
             codes = batch.column("codes")[k].values.to_numpy(zero_copy_only=False).view(np.uint64)
-            yield batch.column("lang")[k].as_py(), codes, numbers_from_planes(batch.column("before")[k].as_py()).astype(np.int64)
+            yield batch.column("lang")[k].as_py(), codes, numbers_from_planes(batch.column("before")[k].as_py()).view(np.int32)
 
 
 def count_phrases(shards: DataFrame, frequent_words: DataFrame, least_count: int) -> DataFrame:
