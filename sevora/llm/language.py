@@ -13,7 +13,9 @@ rows that walk side by side; each starts with the few bytes before it, which fix
 its node, so cutting changes no result.
 
 Defined results: a text that is null or has no letter gets ``und`` with score 0;
-so does every text when nothing was learned.
+so does every text when nothing was learned. Of languages that code a text equally well
+the first by name is taken. Rows repeated in the training texts are learned once; very
+long texts are scored in rows side by side like all others.
 """
 
 from __future__ import annotations
@@ -21,11 +23,12 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyarrow import compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sevora.llm.tables import materialize
 from sevora.llm.words import text_bytes
 from sevora.sources.tables import read_table
 
@@ -33,8 +36,9 @@ UNKNOWN = "und"
 #: Labelled documents learned from, for each language.
 SAMPLE_DOCUMENTS = 1500
 DEPTH = 4
-#: Contexts kept: those seen most often. With 100 symbols and 4 languages, 16 MB.
-MAX_CONTEXTS = 8192
+#: A context is kept if it makes up this share of the text of any language. However much text there is, that
+#: holds for at most ``DEPTH / LEAST_SHARE`` contexts a language; texts too few to fall below it keep them all.
+LEAST_SHARE = 1 / 20000
 ROW_BYTES = 128
 SLICE_BYTES = 2 << 20
 
@@ -81,22 +85,22 @@ def count_contexts(sample: DataFrame, depth: int = DEPTH) -> DataFrame:
             .groupBy("lang", "length", "gram").agg(F.sum("n").alias("n")))
 
 
-def build_trees(counts: pd.DataFrame, depth: int = DEPTH) -> ContextTrees:
+def build_trees(counts: pa.Table, depth: int = DEPTH) -> ContextTrees:
     """Turn counts into chances with escapes, and contexts into nodes of a walk."""
-    languages = sorted(counts["lang"].unique())
-    seen = np.sort(counts.loc[counts["length"] == 1, "gram"].unique())
+    languages = sorted(counts["lang"].unique().to_pylist())
+    lang = compute.index_in(counts["lang"], pa.array(languages, pa.string())).to_numpy()
+    length, gram, n = (counts[c].to_numpy() for c in ("length", "gram", "n"))
+    seen = np.unique(gram[length == 1])
     width = len(seen) + 1  # one symbol more for all bytes never seen
     symbols = np.full(257, width - 1)
     symbols[seen] = np.arange(len(seen))
     symbols[256] = width
-    lang = np.searchsorted(languages, counts["lang"])
-    length, gram, n = (counts[c].to_numpy() for c in ("length", "gram", "n"))
 
     # Contexts by length; node 0 is the empty context.
     contexts = [np.zeros(1, np.int64)] + [np.unique(gram[length == k + 1] >> 8) for k in range(1, depth + 1)]
     base = np.cumsum([0] + [len(c) for c in contexts])
-    chance = np.zeros((base[-1], len(languages), width))
-    step = np.zeros((base[-1], width + 1), np.int64)
+    chance = np.zeros((base[-1], len(languages), width), np.float32)
+    step = np.zeros((base[-1], width + 1), np.int32)
     rest = 256 - len(seen)
     flat = np.full((1, len(languages), width), 1 / 256)
     flat[..., -1] = max(rest, 1) / 256
@@ -145,7 +149,7 @@ def code_lengths(trees: ContextTrees, data: np.ndarray, offsets: np.ndarray, dep
     begin = offsets[owner] + number * ROW_BYTES
     at = begin + np.arange(-depth, ROW_BYTES)[:, None]
     inside = (at >= offsets[owner]) & (at < offsets[owner + 1])
-    symbol = trees.symbols[np.where(inside, data[np.clip(at, 0, max(len(data) - 1, 0))], 256)]
+    symbol = trees.symbols[np.where(inside, data[np.clip(at, 0, max(len(data) - 1, 0))].astype(np.int16), 256)]
     width = int(trees.symbols[256]) + 1
     node, bits = np.zeros(len(owner), np.int64), np.zeros((len(owner), len(trees.languages)), np.float32)
     for t, next_symbol in enumerate(symbol):
@@ -157,23 +161,23 @@ def code_lengths(trees: ContextTrees, data: np.ndarray, offsets: np.ndarray, dep
 
 
 def train_trees(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, depth: int = DEPTH,
-                max_contexts: int = MAX_CONTEXTS) -> ContextTrees | None:
+                least_share: float = LEAST_SHARE) -> ContextTrees | None:
     """Learn from up to ``sample_documents`` texts of each language, chosen by a hash of the text.
 
-    Contexts are kept if their count is above that of the ``max_contexts``-th, so a kept
-    context's beginnings and endings are kept too.
+    What begins or ends a context is in the same language at least as frequent, so it is kept too.
     """
     texts = labelled.where("lang is not null and text is not null").select("lang", "text")
     chance = texts.groupBy("lang").agg((sample_documents / F.approx_count_distinct("text")).alias("chance"))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = texts.join(chance, "lang").where(drawn < F.col("chance")).select("lang", "text").distinct()
-    counts = count_contexts(sample, depth).persist()
-    by_context = counts.where("length > 1").groupBy("length", F.shiftright("gram", 8).alias("context")).agg(F.sum("n").alias("seen"))
-    edge = by_context.orderBy(F.desc("seen")).select("seen").offset(max_contexts).limit(1).collect()
-    kept = by_context.where(F.col("seen") > (edge[0]["seen"] if edge else 0))
-    found = (counts.withColumn("context", F.shiftright("gram", 8)).join(kept, ["length", "context"], "left")
-             .where("length = 1 or seen is not null").select("lang", "length", "gram", "n").toPandas())
-    counts.unpersist()
+    # One number for each language goes to all workers, where the trees will take far more.
+    sample = texts.join(F.broadcast(chance), "lang").where(drawn < F.col("chance")).select("lang", "text").distinct()
+    counts = materialize(count_contexts(sample, depth), "context-counts")
+    total = counts.where("length = 1").groupBy("lang").agg(F.sum("n").alias("total"))
+    context = F.shiftright("gram", 8).alias("context")
+    kept = (counts.where("length > 1").groupBy("lang", "length", context).agg(F.sum("n").alias("seen"))
+            .join(F.broadcast(total), "lang").where(F.col("seen") >= F.col("total") * least_share).select("length", "context").distinct())
+    found = (counts.where("length > 1").withColumn("context", context).join(kept, ["length", "context"], "left_semi").drop("context")
+             .unionByName(counts.where("length = 1")).toArrow())
     return build_trees(found, depth) if len(found) else None
 
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -106,7 +107,7 @@ def index_shards(documents: DataFrame) -> DataFrame:
     def index(batches):
         for batch in batches:
             for lang in batch.column("lang").unique():
-                data, offsets = text_bytes(batch.filter(pa.compute.equal(batch.column("lang"), lang)).column("text"))
+                data, offsets = text_bytes(batch.filter(compute.equal(batch.column("lang"), lang)).column("text"))
                 start = 0
                 while start < len(offsets) - 1:
                     end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most, "right")) - 1)
