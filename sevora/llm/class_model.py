@@ -121,7 +121,7 @@ def neighbour_counts(texts: DataFrame) -> DataFrame:
 
     A key holds the word's place, a bit for neighbours that stand before it, and the neighbour's place.
     """
-    shards = block_count(texts)
+    shards = 2 * block_count(texts)
     before, word_shift, width = np.uint64(1 << PLACE_BITS), np.uint64(PLACE_BITS + 1), (2 * PLACE_BITS + 8) // 8
 
     def send(neighbours: list[np.ndarray]) -> pa.RecordBatch:

@@ -7,10 +7,10 @@ suffix, its inverse mapping the one to the right, so an interval is extended at
 without the text. Suffixes are sorted by two words, which is as deep as phrases of three
 need. Each index lists its phrases with their counts; sums over all shards are exact.
 
-Phrases grow only from parts that are frequent everywhere: after each length the frequent
-ones are marked in a bit table of fixed size, which goes to all workers. A phrase marked by
-chance is counted in vain, none is missed; a corpus that fills the table is counted more
-slowly but as exactly.
+Phrases grow only from parts that are frequent everywhere: frequent words, and places of a
+hash table where frequent pairs can be, are marked in bit tables of fixed size, which go to
+all workers. A phrase marked by chance is counted in vain, none is missed; a corpus that
+fills the tables is counted more slowly but as exactly.
 
 Words are lower-cased runs between blanks and marks, and phrases do not cross marks or
 lines. Defined results: a null or empty text has no words; texts without a language are
@@ -34,7 +34,7 @@ LEAST_COUNT = 10
 BEST = 2000
 #: Share of a phrase's occurrences within a longer phrase that makes it a mere part of that.
 PART_PERCENT = 50
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 #: Bits of the table that marks frequent parts: 16 MB.
 MARK_BITS = 1 << 27
 #: Lower case, with a line end for each mark that parts phrases.
@@ -84,14 +84,14 @@ def pair_keys(codes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.nd
 
 
 def marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = keys & np.uint64(8 * len(marks) - 1)
+    place = keys % np.uint64(8 * len(marks))
     return (marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def mark_table(keys: DataFrame) -> np.ndarray:
-    """A bit table with the places of all ``key`` values set; ``MARK_BITS`` bits, however many there are."""
-    place = F.col("key").bitwiseAND(F.lit(MARK_BITS - 1)) + 1
-    rows = (keys.groupBy(F.bitmap_bucket_number(place).alias("part"))
+def mark_table(places: DataFrame) -> np.ndarray:
+    """A bit table with every ``place`` set; ``MARK_BITS`` bits, however many there are."""
+    place = F.col("place") + 1
+    rows = (places.groupBy(F.bitmap_bucket_number(place).alias("part"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow())
     marks = np.zeros(MARK_BITS // 8, np.uint8)
     for part, bits in zip(rows.column("part").to_pylist(), rows.column("bits")):
@@ -141,7 +141,8 @@ def indexes(batches):
 def count_phrases(shards: DataFrame, frequent_words: DataFrame, least_count: int) -> DataFrame:
     """``lang, phrase, n`` of all phrases of two and three words (by hash) that occur so often."""
     spark, shards = shards.sparkSession, shards.select("lang", F.col("words.code").alias("codes"), "before")
-    words = spark.sparkContext.broadcast(mark_table(frequent_words.select(F.col("code").alias("key"))))
+    words = spark.sparkContext.broadcast(mark_table(frequent_words.select(F.col("code").bitwiseAND(F.lit(MARK_BITS - 1)).alias("place"))))
+    places = np.uint64(MARK_BITS)
 
     def pairs(batches):
         for _, codes, before in indexes(batches):
@@ -150,9 +151,10 @@ def count_phrases(shards: DataFrame, frequent_words: DataFrame, least_count: int
             usable = np.concatenate([[False], marked(words.value, codes)])
             kept = usable[first[at]] & usable[second[at]]
             at, n = at[kept], n[kept]
-            yield pa.RecordBatch.from_arrays([pa.array(pair_keys(codes, first[at], second[at]).view(np.int64)), pa.array(n)], ["key", "n"])
+            place = pair_keys(codes, first[at], second[at]) % places
+            yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), pa.array(n)], ["place", "n"])
 
-    frequent_pairs = shards.mapInArrow(pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+    frequent_pairs = shards.mapInArrow(pairs, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
     known = spark.sparkContext.broadcast(mark_table(frequent_pairs))
 
     def phrases(batches):

@@ -46,8 +46,8 @@ def _power_table(base: int, size: int) -> np.ndarray:
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    """Powers of ``base`` from 0 to at least ``n``, modulo 2**64."""
-    return _power_table(base, 1 << max(22, int(n).bit_length()))
+    """Powers of ``base`` from 0 to at least ``n``, modulo 2**64; one table serves all slices."""
+    return _power_table(base, 1 << max(SLICE_BYTES - 1, int(n) - 1).bit_length())
 
 
 def gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
