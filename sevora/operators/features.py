@@ -88,13 +88,28 @@ def feature_vectors(train: DataFrame, test: DataFrame | None = None, excluded: S
     )
 
 
+def indicator_slots(labels: dict[str, list[str]], columns: Sequence[str]) -> tuple[Column, int]:
+    """The set indicator slots of encoded ``columns``, ascending, and the number of all slots.
+
+    A column with s codes owns s-1 slots (its last code has none), starting
+    where the previous column's slots end.
+    """
+    slots: list[Column] = []
+    offset = 0
+    for c in columns:
+        width = len(labels[c]) - 1
+        idx = F.col(encoded_name(c)).cast("int")
+        slots.append(F.when(idx < F.lit(width), idx + F.lit(offset)))
+        offset += max(width, 0)
+    active = F.filter(F.array(*slots), lambda x: x.isNotNull()) if slots else F.array().cast("array<int>")
+    return active, offset
+
+
 def one_hot_features(train: DataFrame, test: DataFrame | None = None, excluded: Sequence[str] | None = None,
                      scope: str = categories.BOTH) -> DataFrame:
     """(id, label, active, cont): indicator-slot encoding of the used categories.
 
-    A column with s codes owns s-1 slots (its last code has none), starting
-    where the previous column's slots end. ``active`` lists the set slots
-    ascending; everything else in the vector is zero.
+    ``active`` lists the set slots ascending; everything else in the vector is zero.
     """
     used = feature_source_columns(train.columns, excluded)
     used_cats = [c for c in used if is_categorical(c)]
@@ -103,16 +118,8 @@ def one_hot_features(train: DataFrame, test: DataFrame | None = None, excluded:
     labels = categories.vocabulary_labels(vocab, used_cats)
     rows, _ = split_usable(one_row_per_key(train.select(KEY, TARGET, *used)), [KEY, TARGET, *used])
     encoded = categories.encode(rows, labels, used_cats, "error")
-    slots: list[Column] = []
-    offset = 0
-    for c in used_cats:
-        width = len(labels[c]) - 1
-        idx = F.col(encoded_name(c)).cast("int")
-        slots.append(F.when(idx < F.lit(width), idx + F.lit(offset)))
-        offset += max(width, 0)
-    active = F.filter(F.array(*slots), lambda x: x.isNotNull()) if slots else F.array().cast("array<int>")
     return encoded.select(
-        F.col(KEY), F.col(TARGET).cast("double").alias(LABEL), active.alias("active"),
+        F.col(KEY), F.col(TARGET).cast("double").alias(LABEL), indicator_slots(labels, used_cats)[0].alias("active"),
         F.array(*[F.col(c).cast("double") for c in used_nums]).alias("cont"),
     )
 

@@ -35,3 +35,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and return a reader of it.
+
+    Unlike cached rows, the copy survives lost executors and takes no memory.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
