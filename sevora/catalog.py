@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sevora.functions.roles import KEY, TARGET, feature_source_columns
-from sevora.operators import categories, features, quality, sampling, scoring
+from sevora.operators import association, categories, comparison, features, quality, sampling, scoring
 from sevora.operators.rows import one_row_per_key
-from sevora.plans import job, models
+from sevora.plans import job, linear, models
 from sevora.plans import settings as run_cfg
 from sevora.plans.tuning import FOLD_SCORES_SCHEMA, GRID_SCORES_SCHEMA
 from sevora.session import use_wide_table_settings
-from sevora.sources.tables import new_work_dir, read_table
+from sevora.sources.tables import new_work_dir, read_table, store
 from sevora.streaming import claims_streams
 
 
@@ -175,6 +175,22 @@ def error_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
                                      _train(spark, data_dir))
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparison.prediction_calibration(read_table(spark, data_dir, "scored_claims"))
+
+
+def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparison.run_comparison(read_table(spark, data_dir, "scored_claims"))
+
+
+def loss_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    return association.loss_association(_train(spark, data_dir))
+
+
+def feature_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return association.feature_redundancy(_train(spark, data_dir))
+
+
 # Settings ----------------------------------------------------------------------
 
 def resolve_job_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +218,7 @@ def high_cardinality_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Models ---------------------------------------------------------------------------
 
-def _default_run(spark: SparkSession, data_dir: str, estimator: str, run_id: int | None) -> run_cfg.RunSettings:
+def default_run(spark: SparkSession, data_dir: str, estimator: str, run_id: int | None) -> run_cfg.RunSettings:
     settings = read_table(spark, data_dir, "job_settings")
     rid = run_id if run_id is not None else run_cfg.first_valid_run(settings, estimator)
     return run_cfg.run_settings(settings, rid)
@@ -210,7 +226,7 @@ def _default_run(spark: SparkSession, data_dir: str, estimator: str, run_id: int
 
 def run_tuning_job(spark: SparkSession, data_dir: str, estimator: str = run_cfg.FOREST,
                    run_id: int | None = None, write_output: bool = True) -> job.RunResult:
-    cfg = _default_run(spark, data_dir, estimator, run_id)
+    cfg = default_run(spark, data_dir, estimator, run_id)
     train, test = _claims(spark, data_dir)
     return job.run_job(spark, cfg, train, test, write_output=write_output)
 
@@ -220,7 +236,7 @@ def set_aside_claims(spark: SparkSession, data_dir: str, run_id: int | None = No
 
     Uses the run's exclusions to decide which columns are used; no model is fitted.
     """
-    cfg = _default_run(spark, data_dir, run_cfg.FOREST, run_id)
+    cfg = default_run(spark, data_dir, run_cfg.FOREST, run_id)
     train, test = _claims(spark, data_dir)
     used = feature_source_columns(train.columns, cfg.excluded)
     _, train_aside = features.split_usable(one_row_per_key(train.select(KEY, TARGET, *used)),
@@ -231,11 +247,25 @@ def set_aside_claims(spark: SparkSession, data_dir: str, run_id: int | None = No
 
 
 def forest_job(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
-    return run_tuning_job(spark, data_dir, run_cfg.FOREST, run_id).predictions
+    result = run_tuning_job(spark, data_dir, run_cfg.FOREST, run_id)
+    return result.keep(result.predictions)
 
 
 def boosting_job(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
-    return run_tuning_job(spark, data_dir, run_cfg.BOOSTING, run_id).predictions
+    result = run_tuning_job(spark, data_dir, run_cfg.BOOSTING, run_id)
+    return result.keep(result.predictions)
+
+
+def linear_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training, validation and unlabelled claims priced by the linear regression."""
+    return linear.run_linear_job(spark, *_claims(spark, data_dir)).predictions
+
+
+def prediction_drift(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Prices of a run's unlabelled claims counted in the tenths of the labels it learned from."""
+    result = run_tuning_job(spark, data_dir, run_cfg.FOREST, run_id, write_output=False)
+    labels = store(result.split_predictions.where(F.col("split") == sampling.TRAINING).select("label"), "labels")
+    return comparison.prediction_drift(labels, result.keep(result.predictions), result.settings.run_id)
 
 
 def run_report(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
@@ -246,11 +276,13 @@ def run_report(spark: SparkSession, data_dir: str, run_id: int | None = None) ->
 
 
 def prediction_table(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
-    return run_tuning_job(spark, data_dir, run_cfg.FOREST, run_id, write_output=False).predictions
+    result = run_tuning_job(spark, data_dir, run_cfg.FOREST, run_id, write_output=False)
+    return result.keep(result.predictions)
 
 
 def split_predictions(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
-    return run_tuning_job(spark, data_dir, run_cfg.FOREST, run_id, write_output=False).split_predictions
+    result = run_tuning_job(spark, data_dir, run_cfg.FOREST, run_id, write_output=False)
+    return result.keep(result.split_predictions)
 
 
 def feature_importances(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
@@ -270,7 +302,7 @@ def top_feature_importances(spark: SparkSession, data_dir: str, k: int = 10, run
 
 def model_persistence(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """Save the run's best model to the shared folder, reload it, price the same claims with both."""
-    cfg = _default_run(spark, data_dir, run_cfg.FOREST, run_id)
+    cfg = default_run(spark, data_dir, run_cfg.FOREST, run_id)
     train, test = _claims(spark, data_dir)
     result = job.run_job(spark, cfg, train, test, write_output=False)
     path = new_work_dir(spark, "model")
@@ -278,8 +310,8 @@ def model_persistence(spark: SparkSession, data_dir: str, run_id: int | None = N
     reloaded = models.load_model(spark, path)
     second = reloaded.transform(job.test_rows(cfg, result.encoding, test, result.prepared.seed)[0])
     # The job has priced these claims with the model in memory and keeps the result.
-    return result.predictions.select(KEY, F.col(TARGET).alias("prediction")).join(
-        second.select(KEY, F.col("prediction").alias("reloaded_prediction")), KEY)
+    return result.keep(result.predictions.select(KEY, F.col(TARGET).alias("prediction")).join(
+        second.select(KEY, F.col("prediction").alias("reloaded_prediction")), KEY))
 
 
 def _fit_on_vectors(spark: SparkSession, data_dir: str, estimator: str, params: dict, seed: int | None) -> DataFrame:
@@ -290,7 +322,9 @@ def _fit_on_vectors(spark: SparkSession, data_dir: str, estimator: str, params:
     job.require_training_rows(prepared)
     est = models.make_estimator(estimator, params, seed if seed is not None else prepared.seed, prepared.encoding.most_codes)
     model = est.fit(prepared.training)
-    return model.transform(prepared.labelled).select(KEY, "prediction")
+    predictions = store(model.transform(prepared.labelled).select(KEY, "prediction"), "predictions")
+    prepared.release()
+    return predictions
 
 
 def forest_predictions(spark: SparkSession, data_dir: str, num_trees: int = 3, max_depth: int = 4,
@@ -322,7 +356,7 @@ def _grid_scores(spark: SparkSession, data_dir: str, folds: DataFrame) -> DataFr
 
 def cv_fold_scores(spark: SparkSession, data_dir: str, run_ids: list[int] | None = None) -> DataFrame:
     """Fold scores of the named runs, or of the first valid forest run."""
-    run_ids = run_ids or [_default_run(spark, data_dir, run_cfg.FOREST, None).run_id]
+    run_ids = run_ids or [default_run(spark, data_dir, run_cfg.FOREST, None).run_id]
     return search_table(spark, data_dir, run_ids).select(*FOLD_SCORES_SCHEMA.fieldNames())
 
 
@@ -343,7 +377,7 @@ def cv_best_params(spark: SparkSession, data_dir: str, run_ids: list[int] | None
 
 def streaming_test_scoring(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """Price ``claims_test`` as a file stream with the run's best model; returns the sink's rows."""
-    cfg = _default_run(spark, data_dir, run_cfg.FOREST, run_id)
+    cfg = default_run(spark, data_dir, run_cfg.FOREST, run_id)
     train, test = _claims(spark, data_dir)
     result = job.run_job(spark, cfg, train, test, write_output=False)
     result.release()

@@ -41,8 +41,9 @@ from sevora.operators.rows import one_row_per_key
 from sevora.plans import settings as run_cfg
 from sevora.plans.models import FeatureEncoding, build_encoding, full_model, make_estimator, tree_importances
 from sevora.plans.tuning import SearchResult, cross_validate
+from sevora.session import use_wide_table_settings
 from sevora.sources.csv import write_single_csv
-from sevora.sources.tables import new_work_dir
+from sevora.sources.tables import new_work_dir, store
 from sevora.sources.uri import read_claims_uri, resolve_uri
 
 REPORT_SCHEMA = T.StructType([
@@ -160,6 +161,12 @@ class RunResult:
             self.prepared.release()
         self.predictions.unpersist()
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Store some of the run's rows in the shared folder, then drop all that is cached."""
+        kept = store(rows, "run-rows")
+        self.release()
+        return kept
+
     def importance_frame(self, spark: SparkSession) -> DataFrame:
         schema = "position int, feature string, importance double"
         return spark.createDataFrame(self.importances, schema)
@@ -241,14 +248,15 @@ def run_job(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame | No
             write_output: bool = True, metric: str = "rmse") -> RunResult:
     """Run one tuning job end to end.
 
-    Inputs default to the headed CSV files named by the settings. Every
-    candidate is scored on every fold, a single one too. Candidates are
+    Inputs default to the headed CSV files named by the settings, whose text is
+    parsed once. Every candidate is scored on every fold, a single one too. Candidates are
     compared by mean fold RMSE unless ``metric`` names mse or mae.
     """
+    use_wide_table_settings(spark)
     if train is None:
-        train = read_claims_uri(spark, cfg.train_input)
+        train = store(read_claims_uri(spark, cfg.train_input), "claims")
     if test is None:
-        test = read_claims_uri(spark, cfg.test_input)
+        test = store(read_claims_uri(spark, cfg.test_input), "claims")
     grid = cfg.grid()
     prepared = prepare_run(spark, cfg, train, test)
     result_search = search(prepared, parallelism, metric)
@@ -272,6 +280,12 @@ def run_job(spark: SparkSession, cfg: run_cfg.RunSettings, train: DataFrame | No
     return result
 
 
+def priced_claims(spark: SparkSession, cfg: run_cfg.RunSettings) -> DataFrame:
+    """Run the job on the CSV files that its settings name: (id, loss) of the unlabelled claims."""
+    result = run_job(spark, cfg)
+    return result.keep(result.predictions)
+
+
 def run_searches(spark: SparkSession, runs: Sequence[run_cfg.RunSettings], train: DataFrame, test: DataFrame,
                  parallelism: int = 8) -> list[tuple[SearchResult, int]]:
     """Cross-validate every candidate of several runs; each run's scores and training row count.
