@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from sevora.llm.language import held_out
 from sevora.llm.recurrence import block_count, from_planes, numbers_from_planes, numbers_to_planes, to_planes, with_recurrence
-from sevora.llm.tables import materialize
+from sevora.llm.tables import materialize, use_small_batches
 from sevora.llm.words import LOWER, word_slices
 from sevora.sources.tables import read_table
 
@@ -221,6 +221,7 @@ def score_texts(documents: DataFrame, training: str = "not held_out") -> DataFra
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score`` (single words, one added to
     each count) and ``score`` (classes).
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.where(training)
     counts = materialize(count_words(texts), "word-counts")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()

@@ -28,7 +28,7 @@ from pyarrow import compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevora.llm.tables import materialize
+from sevora.llm.tables import materialize, use_small_batches
 from sevora.llm.words import text_bytes
 from sevora.sources.tables import read_table
 
@@ -214,6 +214,7 @@ def identify(trees: ContextTrees | None, spark: SparkSession, text: str = "text"
 
 def add_language(documents: DataFrame, labelled: DataFrame, **settings) -> DataFrame:
     """Add ``lang_pred`` and ``score``, learned from the text and lang of ``labelled``."""
+    use_small_batches(documents.sparkSession)
     trees = train_trees(labelled, **settings)
     return (documents.withColumn("_guess", identify(trees, documents.sparkSession))
             .withColumn("lang_pred", F.col("_guess.lang")).withColumn("score", F.col("_guess.score")).drop("_guess"))

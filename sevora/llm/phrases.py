@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sevora.llm.recurrence import numbers_from_planes, numbers_to_planes
-from sevora.llm.tables import materialize
+from sevora.llm.tables import materialize, use_small_batches
 from sevora.llm.words import BASE, LOWER, Words, gather, mix, split_words, text_bytes
 from sevora.sources.tables import read_table
 
@@ -188,6 +188,7 @@ def collocations(documents: DataFrame, least_count: int = LEAST_COUNT, best: int
     being the counts of its two parts; that ratio in millionths is its score. ``n`` counts
     all words of the language. Phrases that mostly occur within a longer one are left out.
     """
+    use_small_batches(documents.sparkSession)
     shards = materialize(index_shards(documents), "phrase-indexes")
     words = materialize(shards.select("lang", F.inline("words")).groupBy("lang", "word", "code").agg(F.sum("n").alias("n"))
                         .where(F.col("n") >= least_count), "frequent-words")

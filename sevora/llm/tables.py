@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sevora.sources.tables import new_work_dir
 
+#: Data handed to a Python worker at once.
+BATCH_BYTES = 8 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let tasks hand texts to Python by size; by number alone, ten thousand texts would be in memory twice at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared folder and return a reader of it.
