@@ -242,7 +242,7 @@ def score_texts(documents: DataFrame, training: str = "not held_out") -> DataFra
     chance = (pairs + PRIOR * share) / (pairs.sum(1, keepdims=True) + PRIOR)
     # The class's own total under each word's count belongs to the class, so it is added here.
     step = np.log10(chance) - np.log10(np.maximum(mass + size, 1))
-    blocks = block_count(documents)
+    blocks = 2 * block_count(documents)  # beside the texts, a task holds the class table
     blocked = (documents.select("doc_id", "text", F.expr(training).alias("_train"))
                .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")))
 
