@@ -40,6 +40,8 @@ DEPTH = 4
 #: holds for at most ``DEPTH / LEAST_SHARE`` contexts a language; texts too few to fall below it keep them all.
 LEAST_SHARE = 1 / 20000
 ROW_BYTES = 128
+#: Contexts whose chances are worked out together.
+CONTEXTS_AT_ONCE = 1024
 SLICE_BYTES = 2 << 20
 
 
@@ -117,15 +119,22 @@ def build_trees(counts: pa.Table, depth: int = DEPTH) -> ContextTrees:
             step[front, symbols[own & 255]] = np.arange(base[k], base[k + 1])
         else:
             below = flat
-        mine = length == k + 1
-        count = np.zeros((len(own), len(languages), width))
-        count[np.searchsorted(own, gram[mine] >> 8), lang[mine], symbols[gram[mine] & 255]] = n[mine]
-        total, kinds = count.sum(2, keepdims=True), (count > 0).sum(2, keepdims=True)
-        left = np.where(count > 0, 0, below)
-        room = left.sum(2, keepdims=True)
-        escape = np.where(room > 0, kinds, 0)
-        chance[at] = np.where(total > 0, np.where(
-            count > 0, count, escape * left / np.maximum(room, 1e-300)) / np.maximum(total + escape, 1), below)
+        mine = np.flatnonzero(length == k + 1)
+        place = np.searchsorted(own, gram[mine] >> 8)
+        # Some contexts at a time, as the figures in between take several times the room of the result.
+        for start in range(0, len(own), CONTEXTS_AT_ONCE):
+            part = slice(start, min(start + CONTEXTS_AT_ONCE, len(own)))
+            those = (place >= part.start) & (place < part.stop)
+            rows = mine[those]
+            count = np.zeros((part.stop - part.start, len(languages), width))
+            count[place[those] - start, lang[rows], symbols[gram[rows] & 255]] = n[rows]
+            total, kinds = count.sum(2, keepdims=True), (count > 0).sum(2, keepdims=True)
+            under = below[part] if k else below
+            left = np.where(count > 0, 0, under)
+            room = left.sum(2, keepdims=True)
+            escape = np.where(room > 0, kinds, 0)
+            chance[base[k] + start:base[k] + part.stop] = np.where(total > 0, np.where(
+                count > 0, count, escape * left / np.where(room > 0, room, 1)) / np.maximum(total + escape, 1), under)
     # Walks over a context that has no node of its own continue from its longest known ending.
     for k in range(1, depth + 1):
         at = np.arange(base[k], base[k + 1])
