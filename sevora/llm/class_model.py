@@ -277,5 +277,5 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents; a seventh of them is kept from training."""
     documents = read_table(spark, data_dir, "documents").withColumn("held_out", held_out(7))
     scores = score_texts(documents)
-    return scores.select("doc_id", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2).alias("held_out"),
+    return scores.select("doc_id", held_out(7).alias("held_out"),
                          "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -7,6 +7,15 @@ from collections.abc import Iterable
 
 from pyarrow import fs
 
+#: Hadoop's names of schemes that Arrow knows by another.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_uri(location: str) -> str:
+    """The same place as Arrow names it; credentials come from the worker's environment."""
+    scheme, mark, rest = location.partition("://")
+    return ARROW_SCHEMES.get(scheme, scheme) + mark + rest
+
 
 def write_file(folder: str, name: str, chunks: Iterable[bytes]) -> str:
     """Write ``chunks`` as ``folder/name`` and return its location.
@@ -14,7 +23,7 @@ def write_file(folder: str, name: str, chunks: Iterable[bytes]) -> str:
     The file appears under its name only when it is complete, so an attempt that is
     lost halfway, or runs twice, never leaves half a file to a reader.
     """
-    system, path = fs.FileSystem.from_uri(folder)
+    system, path = fs.FileSystem.from_uri(arrow_uri(folder))
     system.create_dir(path, recursive=True)
     unfinished = f"{path}/.{name}-{uuid.uuid4().hex}"
     with system.open_output_stream(unfinished) as out:
@@ -25,6 +34,6 @@ def write_file(folder: str, name: str, chunks: Iterable[bytes]) -> str:
 
 
 def read_file(location: str) -> bytes:
-    system, path = fs.FileSystem.from_uri(location)
+    system, path = fs.FileSystem.from_uri(arrow_uri(location))
     with system.open_input_stream(path) as source:
         return source.read()

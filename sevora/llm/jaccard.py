@@ -16,7 +16,7 @@ similarity of at least ``PERCENT`` hundredths; linked documents form components.
 
 Equal sets count once throughout. Defined results: a document of fewer than five words
 has its whole sequence as one shingle; without words its set is empty and it is linked
-with nothing; an empty table gives no rows.
+with nothing; a row without an id never names its component; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -96,7 +96,7 @@ def candidate_sets(documents: DataFrame) -> DataFrame:
         keys = np.add.reduceat(mix(shingles + np.uint64(1)), firsts[:-1][sizes > 0]) if len(shingles) else np.zeros(0, np.uint64)
         key = np.zeros(len(sizes), np.uint64)
         key[sizes > 0] = keys
-        key[sizes == 0] = mix(table.column("doc_id").to_numpy()[sizes == 0].astype(np.uint64))
+        key[sizes == 0] = mix(table.column("doc_id").fill_null(0).to_numpy()[sizes == 0].astype(np.uint64))
         tokens, sets, sent = [], [], set()
         for row in range(len(sizes)):
             n = int(sizes[row])

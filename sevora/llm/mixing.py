@@ -135,7 +135,7 @@ def mixed_texts(documents: DataFrame, **settings) -> DataFrame:
     A document taken in part keeps those words, joined by blanks; ``n_chars`` follows the text.
     """
     taken = (mix_sources(documents, **settings).where("slot is not null").groupBy("doc_id", "repeat")
-             .agg(F.min("first_word").alias("_first"), F.max("end_word").alias("_end"), F.max("size").alias("_size")))
+             .agg(F.min("first_word").alias("_first"), F.max("end_word").alias("_end"), F.max("size").alias("_size")).drop("repeat"))
     part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), (F.col("_first") + 1).cast("int"),
                                 (F.col("_end") - F.col("_first")).cast("int")), " ")
     whole = F.col("_end") - F.col("_first") == F.col("_size")

@@ -7,8 +7,8 @@ neighbouring repeats of a document join to a maximal one.
 
 Documents lie in blocks by id, so a suffix that an earlier block holds too repeats a
 smaller id. Defined results: a null text has no words; a document shorter than
-``length`` words keeps everything; of rows equal in id neither repeats the other; an
-empty table gives no rows.
+``length`` words keeps everything; of rows equal in id neither repeats the other; a
+row without an id comes after all that have one; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from sevora.llm.words import distinct, gather, windows, word_slices
 from sevora.sources.tables import read_table
 
 LENGTH = 13
+#: Stands for a missing id.
+LAST_ID = np.iinfo(np.int64).max
 SCHEMA = "doc_id long, n_words long, n_removed long, kept string, repeats array<struct<first_word: int, end_word: int>>"
 
 
@@ -32,7 +34,7 @@ def in_id_order(documents: DataFrame, blocks: int) -> DataFrame:
 
     @F.arrow_udf("int")
     def block(ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(bounds, ids.fill_null(0).to_numpy(zero_copy_only=False), "left").astype(np.int32))
+        return pa.array(np.searchsorted(bounds, ids.fill_null(LAST_ID).to_numpy(zero_copy_only=False), "left").astype(np.int32))
 
     return documents.withColumn("block", block("doc_id"))
 
@@ -57,7 +59,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         return ~first
 
     def finish(table: pa.Table, hashes: np.ndarray, earlier: np.ndarray) -> pa.Table:
-        ids = table.column("doc_id").to_numpy()
+        ids = table.column("doc_id").fill_null(LAST_ID).to_numpy()
         every, owners = [], []
         for start, end, words in word_slices(table.column("text")):
             found, at = windows(words, length)
@@ -99,7 +101,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             for row, a, b in zip(words.rows[begins], begins, stops):
                 spans[row].append({"first_word": a - words.firsts[row], "end_word": b - words.firsts[row]})
             repeats += spans
-        return pa.table({"doc_id": pa.array(ids), "n_words": pa.array(np.concatenate(counts).astype(np.int64)),
+        return pa.table({"doc_id": table.column("doc_id"), "n_words": pa.array(np.concatenate(counts).astype(np.int64)),
                          "n_removed": pa.array(np.concatenate(removed).astype(np.int64)), "kept": pa.array(kept, pa.binary()).cast(pa.string()),
                          "repeats": pa.array(repeats, pa.list_(pa.struct([("first_word", pa.int32()), ("end_word", pa.int32())])))})
 

@@ -9,7 +9,8 @@ version line begins, goes on from there, and reports the bytes in between as a g
 damage costs only the records it touches. Archives may be compressed or not.
 
 Defined results: null html is an empty payload; a null url an empty target; rows equal
-in id are all kept; an empty table gives no archive.
+in id are all kept; a page without an id is written in full and nothing refers to it; an
+empty table gives no archive.
 """
 
 from __future__ import annotations
@@ -47,12 +48,12 @@ def digest(content: bytes) -> str:
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
-def page_record(page_id: int, url: str, payload: bytes, size: int, payload_digest: str, refers_to: int | None, date: str) -> bytes:
+def page_record(page_id: int | None, url: str, payload: bytes, size: int, payload_digest: str, refers_to: int | None, date: str) -> bytes:
     """A response record, or a revisit record without its payload if it refers to another page."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     fields = {
-        "WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": PAGE_RECORD.format(page_id),
+        "WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": PAGE_RECORD.format("" if page_id is None else page_id),
         "WARC-Date": date, "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url),
         "WARC-Payload-Digest": f"sha1:{payload_digest}", "WARC-Block-Digest": f"sha1:{digest(block)}",
         "Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
@@ -92,45 +93,71 @@ def parse_record(content: bytes, at: int) -> tuple[dict[str, Any], int]:
         "payload_bytes": int(full[1]) if revisit and full else len(payload), "payload": None if revisit else payload}, end + 4
 
 
-def inflate(content: bytes, at: int) -> tuple[bytes, int]:
-    """The gzip member that begins at ``at``, and where it ends; raises ValueError if it is damaged."""
+def inflate(content: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """What the gzip member that begins at ``at`` holds, up to any damage; where it ends, and what is wrong with it."""
     member, parts, pos = zlib.decompressobj(31), [], at
-    try:
-        while not member.eof and pos < len(content):
+    while not member.eof and pos < len(content):
+        before = member.copy()
+        try:
             parts.append(member.decompress(content[pos:pos + 65536]))
-            pos += 65536
-    except zlib.error as e:
-        raise ValueError("damaged member") from e
-    if not member.eof:
-        raise ValueError("unfinished member")
-    return b"".join(parts), min(pos, len(content)) - len(member.unused_data)
+        except zlib.error:
+            # Byte by byte, everything before the damage comes out.
+            try:
+                for k in range(pos, len(content)):
+                    parts.append(before.decompress(content[k:k + 1]))
+            except zlib.error:
+                pass
+            return b"".join(parts), pos, "damaged member"
+        pos += 65536
+    end = min(pos, len(content)) - len(member.unused_data)
+    return b"".join(parts), end, None if member.eof else "unfinished member"
+
+
+def read_member(content: bytes) -> Iterator[dict[str, Any]]:
+    """Every valid record of inflated bytes, and an ``error`` for every stretch between them."""
+    at, failed = 0, False
+    while at < len(content):
+        try:
+            record, at = parse_record(content, at)
+            yield record
+            failed = False
+        except ValueError as e:
+            if not failed:
+                yield {"error": str(e)}
+            failed = True
+            begin = content.find(VERSION, at + 1)
+            at = begin if begin >= 0 else len(content)
 
 
 def read_archive(content: bytes) -> Iterator[dict[str, Any]]:
-    """Every valid record in order, and every gap (``error`` set) with the reason of the first failed check."""
+    """Every valid record in order, and every gap (``error`` set) with the reason of the first failed check.
+
+    What lies in a compressed member has the member's place. Of a damaged member, the records
+    before the damage are returned without a length, and the gap begins where the member does.
+    """
     at, gap, reason = 0, None, ""
     while at < len(content):
-        try:
-            if content.startswith(MEMBER, at):
-                record_bytes, end = inflate(content, at)
-                found, inner = [], 0
-                while inner < len(record_bytes):
-                    record, inner = parse_record(record_bytes, inner)
-                    found.append(record)
-            else:
+        if content.startswith(MEMBER, at):
+            inflated, end, error = inflate(content, at)
+            found = list(read_member(inflated))
+            if error:
+                found, end = [x for x in found if not x["error"]], None
+        else:
+            try:
                 record, end = parse_record(content, at)
-                found = [record]
-        except ValueError as e:
-            if gap is None:
-                gap, reason = at, str(e)
-            begin = BEGIN.search(content, at + 1)
-            at = begin.start() if begin else len(content)
-            continue
-        if gap is not None:
+                found, error = [record], None
+            except ValueError as e:
+                found, error = [], str(e)
+        if gap is not None and (found or not error):
             yield {"offset": gap, "length": at - gap, "error": reason}
             gap = None
         for record in found:
-            yield record | {"offset": at, "length": end - at}
+            yield record | {"offset": at, "length": None if error else end - at}
+        if error:
+            if gap is None:
+                gap, reason = at, error
+            begin = BEGIN.search(content, at + 1)
+            end = begin.start() if begin else len(content)
         at = end
     if gap is not None:
         yield {"offset": gap, "length": len(content) - gap, "error": reason}
@@ -195,7 +222,7 @@ def read_archives(files: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and list each page's record."""
     records = read_archives(write_archives(read_table(spark, data_dir, "pages"), date="2000-01-01T00:00:00Z"))
-    number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     return records.where("error is null").select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.when(F.col("record_type") == "revisit", number("refers_to")).alias("refers_to"))

@@ -14,7 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sevora.llm import class_model, contamination, jaccard, language, mixing, neighbours, repeats, sharding, token_files, warc, words
+from sevora.llm import (class_model, contamination, files, jaccard, language, mixing, neighbours, recurrence, repeats, sharding,
+                        token_files, warc, words)
+from sevora.sources.tables import new_work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -34,7 +36,13 @@ def documents(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, size int").cache()
 
 
-def test_repeats_match_brute_force(documents):
+@pytest.fixture(params=[256, 3], ids=["direct", "relayed"])
+def ranges(request, monkeypatch):
+    """Few ranges to write to make eight blocks exchange through relays."""
+    monkeypatch.setattr(recurrence, "MOST_RANGES", request.param)
+
+
+def test_repeats_match_brute_force(documents, ranges):
     texts = {r.doc_id: WORD.findall(r.text or "") for r in documents.collect()}
     first = {}
     for i in sorted(texts):
@@ -49,7 +57,7 @@ def test_repeats_match_brute_force(documents):
 
 
 @pytest.mark.parametrize("limits", [{}, {"LEADER_ROUNDS": 0}, {"LEADER_ROUNDS": 0, "SHORT_LIST": 1, "BLOCK_SHINGLES": 100}])
-def test_similar_groups_match_brute_force(documents, monkeypatch, limits):
+def test_similar_groups_match_brute_force(documents, monkeypatch, limits, ranges):
     for name, value in limits.items():
         monkeypatch.setattr(jaccard, name, value)
     sets = {}
@@ -113,6 +121,69 @@ def test_archives_round_trip(spark):
     assert found["<urn:page:5>"].payload.decode() == "é\r\n\r\n"
 
 
+def test_a_damaged_member_gives_up_the_records_around_the_damage():
+    draw = random.Random(1)
+    payloads = [draw.randbytes(5000) for _ in range(6)]
+    plain = [warc.page_record(i, "u", p, len(p), warc.digest(p), None, "2000-01-01T00:00:00Z") for i, p in enumerate(payloads)]
+    squeeze = lambda content: (m := zlib.compressobj(wbits=31)).compress(content) + m.flush()
+    # The fourth record was already damaged when the archive was compressed as a whole.
+    inner = squeeze(b"".join([*plain[:3], plain[3][:2000] + b"?" + plain[3][2001:], *plain[4:]]))
+    found = list(warc.read_archive(inner))
+    assert [r["payload"] for r in found if not r["error"]] == payloads[:3] + payloads[4:]
+    assert [(r["offset"], r["length"]) for r in found if r["error"]] == [(0, len(inner))]
+    # The second half of the member is missing; a whole member follows.
+    half = squeeze(b"".join(plain))
+    half = half[:len(half) // 2]
+    found = list(warc.read_archive(half + squeeze(plain[5])))
+    assert [r["payload"] for r in found if not r["error"]] == payloads[:2] + payloads[5:]
+    assert [(r["offset"], r["length"]) for r in found if r["error"]] == [(0, len(half))]
+
+
+def test_rows_without_an_id(spark):
+    passage = " ".join(f"word{i}" for i in range(20))
+    docs = spark.createDataFrame([(None, passage), (5, passage), (None, "short"), (None, None)], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.n_removed) for r in repeats.remove_repeats(docs).collect()) == [(0, 0), (0, 0), (0, 20), (5, 0)]
+    assert {r.component_id for r in jaccard.similar_groups(docs).where("n_shingles = 16").collect()} == {5}
+    pages = spark.createDataFrame([(None, "u", "same"), (4, "u", "same"), (3, "u", "same")], "page_id long, url string, html string")
+    pages.write.parquet(f"{(folder := new_work_dir(spark, 'pages'))}/pages.parquet")
+    found = {r.page_id: (r.record_type, r.refers_to) for r in warc.archived_pages(spark, folder).collect()}
+    assert found == {None: ("response", None), 4: ("response", None), 3: ("revisit", 4)}
+
+
+def test_mixed_texts_keep_columns_of_any_name(documents):
+    named = documents.withColumn("repeat", F.lit("kept")).withColumn("slot", F.lit(1))
+    mixed = mixing.mixed_texts(named, block_words=16)
+    assert mixed.columns == named.columns
+    assert {r["repeat"] for r in mixed.select("repeat").distinct().collect()} == {"kept"}
+
+
+def test_object_store_names():
+    assert [files.arrow_uri(x) for x in ("s3a://b/k", "s3://b/k", "file:/a", "file:///a", "/a")] == ["s3://b/k", "s3://b/k", "file:/a", "file:///a", "/a"]
+
+
+def test_pipeline_keeps_one_of_each_document(spark):
+    """Copies, near copies, repeated and missing ids, a benchmark item, and clean texts of two sources."""
+    draw = random.Random(4)
+    text = lambda n=80: " ".join(f"w{draw.randrange(10 ** 6)}" for _ in range(n))
+    clean = [text() for _ in range(40)]
+    item = text(20)
+    rows = [(i, t, f"s{i % 2}") for i, t in enumerate(clean)]
+    rows += [(100 + i, t + " end", "s0") for i, t in enumerate(clean[:10])]
+    rows += [rows[3]] * 3 + [(None, lost := text(), "s1")] * 2 + [(200, f"{text()} {item} {text()}", "s0"), (201, "12 34", "s1"), (202, None, None)]
+    folder = new_work_dir(spark, "corpus")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "'en' lang", "length(text) n_chars")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = corpus_pipeline.read_table(spark, folder, "documents")
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        docs = corpus_pipeline.materialize(stage(spark, docs, folder), "stage")
+    assert sorted(r.text for r in docs.collect()) == sorted([*clean, lost])
+    final = corpus_pipeline.run(spark, folder).collect()
+    words_of = {w for t in [*clean, lost] for w in t.split()}
+    assert final and all(set(r.text.split()) <= words_of for r in final)
+    assert abs(sum(len(r.text.split()) for r in final) - 1.5 * 80 * 41) <= 2
+
+
 def test_tokens_round_trip(documents):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
