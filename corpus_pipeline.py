@@ -2,11 +2,14 @@
 
 Each stage takes the documents that the one before it kept and returns those it keeps,
 with the same columns; the last adds each document's shard and its place there.
+
+A document without an id gets a negative one from its text. Rows that repeat an id are copies
+of one document, of which the near-duplicate stage keeps one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sevora.llm import contamination, jaccard, language, mixing, sharding
@@ -18,12 +21,18 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop documents without text in any language; those without a label get the language found, if any was learned."""
     found = language.add_language(docs, docs).where(language.has_letter())
     label = F.coalesce("lang", F.nullif("lang_pred", F.lit(language.UNKNOWN)))
-    return found.withColumn("lang", label).select(*docs.columns)
+    own_id = -1 - F.pmod(F.xxhash64("text"), F.lit(1 << 62))
+    return found.withColumn("lang", label).withColumn("doc_id", F.coalesce("doc_id", own_id)).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    return docs.join(jaccard.similar_groups(docs).where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    kept = docs.join(jaccard.similar_groups(docs).where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    # Few ids repeat, so only their texts are moved.
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    copies = kept.join(repeated, "doc_id", "left_semi").withColumn("_copy", first).where("_copy = 1").drop("_copy")
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(copies)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
