@@ -27,8 +27,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    kept = docs.join(jaccard.similar_groups(docs).where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
-    # Few ids repeat, so only their texts are moved.
+    # Written first, ids have a known size, and texts are only moved where the ids are too many to send to each task.
+    first_of_group = materialize(jaccard.similar_groups(docs).where("doc_id = component_id").select("doc_id"), "kept-ids")
+    kept = docs.join(first_of_group, "doc_id", "left_semi")
     repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
     copies = kept.join(repeated, "doc_id", "left_semi").withColumn("_copy", first).where("_copy = 1").drop("_copy")
@@ -38,7 +39,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     found = contamination.find_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    return docs.join(materialize(found.select("doc_id"), "leaking-ids"), "doc_id", "left_anti")
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
