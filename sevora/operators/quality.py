@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sevora.functions.roles import KEY, TARGET, categorical_columns, column_role, numeric_columns
+from sevora.functions.roles import KEY, LABEL, TARGET, categorical_columns, column_role, numeric_columns
 
 # A well-formed category code: one to three upper-case ASCII letters.
 CODE_PATTERN = r"\A[A-Z]{1,3}\z"
 
 TRAIN_SOURCE = "claims_train"
 TEST_SOURCE = "claims_test"
+SCORED_SOURCE = "scored_claims"
 
 
 def _problems(df: DataFrame, source: str, columns: list[str], cats: set[str]) -> DataFrame:
@@ -128,24 +129,33 @@ def conflicting_copies(df: DataFrame, source: str) -> DataFrame:
 
 
 def id_integrity(train: DataFrame, test: DataFrame, scored: DataFrame, settings: DataFrame) -> DataFrame:
-    """(problem, source, id) for every broken key relation; empty when all hold."""
-    tr_ids = train.select(KEY).distinct()
-    te_ids = test.select(KEY).distinct()
-    both = tr_ids.join(te_ids, KEY, "left_semi").select(
-        F.lit("in_train_and_test").alias("problem"), F.lit(TRAIN_SOURCE).alias("source"), F.col(KEY))
-    sc = scored.select("run_id", KEY, "label")
-    unknown_claim = sc.select(KEY).distinct().join(tr_ids, KEY, "left_anti").select(
-        F.lit("unknown_claim").alias("problem"), F.lit("scored_claims").alias("source"), F.col(KEY))
-    unknown_run = sc.select("run_id").distinct().join(
-        settings.select("run_id"), "run_id", "left_anti").select(
-        F.lit("unknown_run").alias("problem"), F.lit("scored_claims").alias("source"), F.col("run_id").alias(KEY))
-    losses = train.select(KEY, TARGET).distinct()
-    mismatch = sc.distinct().join(losses, KEY, "inner").where(
-        F.col(TARGET).isNull() | (F.col("label") != F.col(TARGET))).select(
-        F.lit("label_mismatch").alias("problem"), F.lit("scored_claims").alias("source"), F.col(KEY)).distinct()
-    out = both.unionByName(unknown_claim).unionByName(unknown_run).unionByName(mismatch)
-    out = out.unionByName(conflicting_copies(train, TRAIN_SOURCE)).unionByName(conflicting_copies(test, TEST_SOURCE))
-    return out.select("problem", "source", F.col(KEY).cast("bigint").alias(KEY))
+    """(problem, source, id) for every broken key relation; empty when all hold.
+
+    The ids of all three tables meet in one aggregate with map-side combining: no table's
+    ids are sent whole to the driver or to every task, and a hot id costs one row per task.
+    Labels and losses of an id differ if the least and the greatest of them do.
+    """
+    def ids(df: DataFrame, source: str, value: Column) -> DataFrame:
+        return df.select(F.col(KEY).cast("bigint").alias(KEY), F.lit(source).alias("source"), value.cast("double").alias("value"))
+
+    rows = (ids(train, TRAIN_SOURCE, F.col(TARGET)).unionByName(ids(test, TEST_SOURCE, F.lit(None)))
+            .unionByName(ids(scored, SCORED_SOURCE, F.col(LABEL))))
+    in_train, in_test, in_scored = (F.col("source") == s for s in (TRAIN_SOURCE, TEST_SOURCE, SCORED_SOURCE))
+    found = rows.groupBy(KEY).agg(
+        F.count_if(in_train).alias("n_train"), F.count_if(in_test).alias("n_test"), F.count_if(in_scored).alias("n_scored"),
+        F.count_if(in_train & F.col("value").isNull()).alias("no_loss"), F.count_if(in_scored & F.col("value").isNotNull()).alias("n_label"),
+        F.min("value").alias("least"), F.max("value").alias("greatest"))
+    known, scored_too = F.col(KEY).isNotNull() & (F.col("n_train") > 0), F.col("n_scored") > 0
+    unequal = (F.col("no_loss") > 0) | ((F.col("n_label") > 0) & (F.col("least") != F.col("greatest")))
+    problems = F.array(*[F.when(broken, F.struct(F.lit(problem).alias("problem"), F.lit(source).alias("source"))) for problem, source, broken in (
+        ("in_train_and_test", TRAIN_SOURCE, known & (F.col("n_test") > 0)),
+        ("unknown_claim", SCORED_SOURCE, ~known & scored_too),
+        ("label_mismatch", SCORED_SOURCE, known & scored_too & unequal))])
+    out = found.select(KEY, F.explode(F.array_compact(problems)).alias("p")).select("p.problem", "p.source", KEY)
+    unknown_run = scored.select("run_id").distinct().join(settings.select("run_id"), "run_id", "left_anti").select(
+        F.lit("unknown_run").alias("problem"), F.lit(SCORED_SOURCE).alias("source"), F.col("run_id").cast("bigint").alias(KEY))
+    return (out.unionByName(unknown_run).unionByName(conflicting_copies(train, TRAIN_SOURCE))
+            .unionByName(conflicting_copies(test, TEST_SOURCE)))
 
 
 def continuous_summary(train: DataFrame, test: DataFrame) -> DataFrame:

@@ -47,6 +47,19 @@ def test_id_integrity(spark):
                    ("conflicting_copies", "claims_train", 2)}
 
 
+def test_id_integrity_sends_no_claim_ids_to_every_task(spark, scratch):
+    # Made-up claims in wide files: few bytes are estimated for their ids alone, however many there are.
+    train = claims_rows(spark, [(i, "A", "A", "A", 0.1, 0.1, 5.0) for i in range(50)])
+    for name, table in (("train", train), ("test", train.drop("loss").where("id > 48"))):
+        table.write.parquet(f"{scratch}/{name}")
+    scored = spark.createDataFrame([(10, 1, 5.0), (10, 2, None), (10, None, 5.0)], "run_id bigint, id bigint, label double")
+    settings = spark.createDataFrame([(10,)], "run_id bigint")
+    found = quality.id_integrity(spark.read.parquet(f"{scratch}/train"), spark.read.parquet(f"{scratch}/test"), scored, settings)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join [id#" not in plan and "BroadcastHashJoin [id" not in plan
+    assert {tuple(r) for r in found.collect()} == {("in_train_and_test", "claims_train", 49), ("unknown_claim", "scored_claims", None)}
+
+
 def test_continuous_summary_and_quantiles(spark):
     train = claims_rows(spark, [(i, "A", "A", "A", float(i), None, float(i * 10)) for i in range(1, 101)])
     test = claims_rows(spark, [(1000, "A", "A", "A", 1.0, 2.0)], labelled=False)
