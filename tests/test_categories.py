@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import claims_rows
+from claim_tables import claims_rows
 from sevora.operators import categories, features
 
 

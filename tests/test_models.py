@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from conftest import claims_rows
+from claim_tables import claims_rows
 from sevora.plans import job, models
 from sevora.plans import settings as S
 
