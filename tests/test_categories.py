@@ -2,6 +2,7 @@ import pytest
 
 from claim_tables import claims_rows
 from sevora.operators import categories, features
+from sevora.operators.rows import one_row_per_key
 
 
 def test_vocabulary_order_over_both_tables(spark):
@@ -76,3 +77,12 @@ def test_encoding_by_join_matches_lookup(spark):
     assert lookup == ["cat1"] and joined == ["cat2", "cat3"] and sizes["cat2"] == 2
     with pytest.raises(Exception, match="cat2"):
         categories.category_encoding(test, vocab.where("value <> 'Z'"), "error", lookup_budget=0).collect()
+
+
+def test_rows_are_sorted_only_after_they_are_spread_by_id(spark):
+    df = claims_rows(spark, [(1, "a", "b", "c", 0.1, 0.2, 1.0)] * 2 + [(2, "a", "b", "c", 0.1, 0.2, 1.0)])
+    one = one_row_per_key(df)
+    assert sorted(r.id for r in one.collect()) == [1, 2]
+    plan = one._jdf.queryExecution().sparkPlan().toString() + one._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.rindex("Exchange"):]
+    assert "Exchange" in plan and "Sort" not in below
