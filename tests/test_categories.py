@@ -79,6 +79,19 @@ def test_encoding_by_join_matches_lookup(spark):
         categories.category_encoding(test, vocab.where("value <> 'Z'"), "error", lookup_budget=0).collect()
 
 
+def test_codes_are_encoded_without_a_function_call_per_value(spark):
+    df = claims_rows(spark, [(1, "b", "x", "é", 0.1, 0.2, 1.0), (2, "a", None, "z", 0.3, 0.4, 2.0)])
+    labels = {"cat1": ["a", "b"], "cat2": ["x"], "cat3": ["é"]}
+    encoded = categories.encode(df, labels, list(labels), "keep")
+    assert "UDF" not in encoded._jdf.queryExecution().optimizedPlan().toString()
+    expected = df
+    for model in categories.encoding_models(labels, list(labels), "keep"):
+        expected = model.transform(expected)
+    names = ["id", "idx_cat1", "idx_cat2", "idx_cat3"]
+    assert sorted(encoded.select(names).collect()) == sorted(expected.select(names).collect())
+    assert all(encoded.schema[c].metadata == expected.schema[c].metadata for c in names[1:])
+
+
 def test_rows_are_sorted_only_after_they_are_spread_by_id(spark):
     df = claims_rows(spark, [(1, "a", "b", "c", 0.1, 0.2, 1.0)] * 2 + [(2, "a", "b", "c", 0.1, 0.2, 1.0)])
     one = one_row_per_key(df)

@@ -6,6 +6,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from claim_tables import claims_rows
+from sevora.operators import categories
 from sevora.plans import job, models
 from sevora.plans import settings as S
 
@@ -218,3 +219,16 @@ def test_searches_in_one_queue_equal_separate_ones(spark):
         assert result.fold_scores == job.run_searches(spark, [cfg], train, test, parallelism=1)[0][0].fold_scores
         assert len(result.fold_scores) == 2 * cfg.num_folds
         assert all(s[3] + s[4] == n_training for s in result.fold_scores)
+
+
+@pytest.mark.parametrize("most", [1, 256])
+def test_vectors_equal_those_of_the_saved_stages(spark, monkeypatch, most):
+    monkeypatch.setattr(categories, "MOST_LISTED_CODES", most)
+    df = claims_rows(spark, [(1, "b", "x", "c", 0.0, 0.2, 1.0), (2, "a", "x", "z", -0.3, 0.4, 2.0)])
+    encoding = models.build_encoding(df.columns, {"cat1": ["a", "b"], "cat2": ["x"], "cat3": ["c", "z"]}, [])
+    fast, stages = encoding.vectors(df), encoding.transformer().transform(df)
+    assert sorted(fast.select("id", "features").collect()) == sorted(stages.select("id", "features").collect())
+    assert fast.schema["features"].metadata == stages.schema["features"].metadata
+    for bad in ((3, "new", "x", "c", 0.0, 0.2, 1.0), (3, "a", None, "c", 0.0, 0.2, 1.0), (3, "a", "x", "c", float("nan"), 0.2, 1.0)):
+        with pytest.raises(Exception):
+            encoding.vectors(claims_rows(spark, [bad])).select("features").collect()
