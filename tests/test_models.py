@@ -221,6 +221,10 @@ def test_searches_in_one_queue_equal_separate_ones(spark):
         assert all(s[3] + s[4] == n_training for s in result.fold_scores)
 
 
+def test_fits_on_many_rows_run_one_at_a_time():
+    assert [job.fits_at_once(n, 4) for n in (1, 16, 20, 40, 1000)] == [4, 4, 3, 1, 1]
+
+
 @pytest.mark.parametrize("most", [1, 256])
 def test_vectors_equal_those_of_the_saved_stages(spark, monkeypatch, most):
     monkeypatch.setattr(categories, "MOST_LISTED_CODES", most)
