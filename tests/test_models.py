@@ -209,6 +209,40 @@ def test_short_boosting_runs_score_as_if_fitted_alone(spark):
     assert alone[0] != pytest.approx(alone[1])
 
 
+def test_one_forest_scores_all_its_smaller_forests(spark):
+    from sevora.operators import sampling
+    from sevora.plans.tuning import cross_validate
+
+    fits = []
+
+    def counted(estimator, params, seed):
+        fits.append(params)
+        return models.make_estimator(estimator, params, seed)
+
+    enc = models.build_encoding(["id", "cat1", "cat2", "cont1", "cont2", "loss"], {"cat1": ["A", "B", "C"], "cat2": ["X", "Y"]}, [])
+    data = sampling.kfold_assignment(planted(spark, 300), 2, seed=4).withColumn("label", F.col("loss"))
+    data = enc.transformer().transform(data).coalesce(1).cache()
+    grid = [dict(num_trees=t, max_iter=None, max_depth=d, max_bins=b) for t in (3, 6) for d in (0, 2, 5) for b in (8, 16)]
+    together = cross_validate(data, 1, "forest", grid, 2, 4, make=counted, least_rows=16)
+    assert [(p["num_trees"], p["max_depth"]) for p in fits] == [(6, 5)] * 2
+    # Equal draws give equal trees, so forests of six trees score as if fitted alone.
+    for number in (6, 8, 10):
+        alone = cross_validate(data, 1, "forest", [dict(grid[number], max_bins=16)], 2, 4)
+        assert together.avg_rmse[number] == together.avg_rmse[number + 1] == pytest.approx(alone.avg_rmse[0])
+    assert len({round(r, 6) for r in together.avg_rmse}) == 6
+
+
+def test_runs_with_equal_settings_share_a_search(spark, monkeypatch):
+    searched = []
+    search = job.search
+    monkeypatch.setattr(job, "search", lambda prepared, **options: searched.append(prepared.settings.run_id) or search(prepared, **options))
+    run = dict(estimator="forest", num_trees=(2,), max_depth=(2,), num_folds=2, excluded=())
+    found = job.run_searches(spark, [S.RunSettings(run_id=i, **run) for i in (1, 2)], planted(spark, 100), planted(spark, 20, labelled=False, start=5000))
+    assert searched == [1]
+    assert [[s[0] for s in result.fold_scores] for result, _ in found] == [[1, 1], [2, 2]]
+    assert found[0][0].avg_rmse == found[1][0].avg_rmse
+
+
 def test_searches_in_one_queue_equal_separate_ones(spark):
     train, test = planted(spark, 300), planted(spark, 20, labelled=False, start=5000)
     runs = [S.RunSettings(run_id=i, estimator="forest", num_trees=(2,), max_depth=(2, i), num_folds=i, excluded=())
