@@ -270,3 +270,11 @@ def test_vectors_equal_those_of_the_saved_stages(spark, monkeypatch, most):
     for bad in ((3, "new", "x", "c", 0.0, 0.2, 1.0), (3, "a", None, "c", 0.0, 0.2, 1.0), (3, "a", "x", "c", float("nan"), 0.2, 1.0)):
         with pytest.raises(Exception):
             encoding.vectors(claims_rows(spark, [bad])).select("features").collect()
+
+
+def test_describing_vectors_reads_no_claims(spark):
+    df = claims_rows(spark, [(1, "a", "x", "c", 0.0, 0.2, 1.0)])
+    encoding = models.build_encoding(df.columns, {"cat1": ["a"], "cat2": ["x"], "cat3": ["c"]}, [])
+    unreadable = df.where(F.raise_error(F.lit("read")).cast("boolean"))
+    assert encoding.vectors(unreadable).columns[-1] == "features"
+    assert encoding.vectors(df.limit(0)).collect() == []
