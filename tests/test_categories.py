@@ -2,6 +2,7 @@ import pytest
 
 from claim_tables import claims_rows
 from sevora.operators import categories, features
+from sevora.operators import rows as claim_rows
 from sevora.operators.rows import one_row_per_key
 
 
@@ -99,3 +100,11 @@ def test_rows_are_sorted_only_after_they_are_spread_by_id(spark):
     plan = one._jdf.queryExecution().sparkPlan().toString() + one._jdf.queryExecution().executedPlan().toString()
     below = plan[plan.rindex("Exchange"):]
     assert "Exchange" in plan and "Sort" not in below
+
+
+def test_tasks_sort_no_more_rows_of_larger_tables(spark, monkeypatch):
+    monkeypatch.setattr(claim_rows, "ROWS_PER_PARTITION", 100)
+    df = spark.range(3000).selectExpr("id % 2000 AS id")
+    one = one_row_per_key(df)
+    assert one.rdd.getNumPartitions() == 30
+    assert sorted(r.id for r in one.collect()) == list(range(2000))
