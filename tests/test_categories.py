@@ -108,3 +108,11 @@ def test_tasks_sort_no_more_rows_of_larger_tables(spark, monkeypatch):
     one = one_row_per_key(df)
     assert one.rdd.getNumPartitions() == 30
     assert sorted(r.id for r in one.collect()) == list(range(2000))
+
+
+def test_vectors_move_between_tasks_instead_of_claims(spark):
+    df = claims_rows(spark, [(1, "a", "b", "c", 0.1, 0.2, 1.0)] * 2 + [(2, "a", "b", "c", 0.1, 0.2, 1.0)])
+    found = features.feature_vectors(df, df, excluded=[])
+    assert sorted(r.id for r in found.collect()) == [1, 2]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "cat1#" not in plan[:plan.index("RepartitionByExpression")]
