@@ -278,3 +278,15 @@ def test_describing_vectors_reads_no_claims(spark):
     unreadable = df.where(F.raise_error(F.lit("read")).cast("boolean"))
     assert encoding.vectors(unreadable).columns[-1] == "features"
     assert encoding.vectors(df.limit(0)).collect() == []
+
+
+def test_prices_move_between_tasks_instead_of_claims(spark):
+    """Claims made up for the test; each comes twice."""
+    rows = [(i, "ab"[i % 2], "x", "cd"[i % 3 // 2], i % 7 / 7, i % 5 / 5, float(i % 2 * 100 + i % 7)) for i in range(120)] * 2
+    cfg = S.RunSettings(run_id=1, estimator="forest", num_trees=(2,), max_depth=(2,), max_bins=(8,), num_folds=2, excluded=())
+    result = job.run_job(spark, cfg, claims_rows(spark, rows), claims_rows(spark, [r[:-1] for r in rows], labelled=False), write_output=False)
+    assert sorted(r.id for r in result.predictions.collect()) == list(range(120))
+    for found in (result.predictions, result.prepared.labelled):
+        plan = found._jdf.queryExecution().analyzed().toString()
+        assert "cat1#" not in plan[:plan.rindex("RepartitionByExpression")]
+    result.release()
